@@ -1,0 +1,24 @@
+"""Joining a large input to a dimension table whose size is checked first."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of dimension rows that is shipped to every executor.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``limit`` rows; reads at most limit + 1 rows to decide."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def join_small(large: DataFrame, dim: DataFrame, on, how: str = "inner",
+               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``large`` to ``dim``, broadcasting ``dim`` only when its row count is within ``limit``.
+
+    Beyond the limit the planner's shuffle join is used, with adaptive skew splitting.
+    """
+    side = F.broadcast(dim) if is_small(dim, limit) else dim
+    return large.join(side, on, how)
