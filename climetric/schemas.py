@@ -110,3 +110,21 @@ DEFAULT_END_DATE = "2025-12-31"
 
 # Latest year reported by the overview when there is no data at all.
 DEFAULT_LATEST_YEAR = 2024
+
+# Schemas of the ten standard results, for reading saved result datasets back.
+RESULT_SCHEMAS = {
+    "city_avg_temp": "city STRING, year INT, avg_temp DOUBLE",
+    "city_temp_extremes": "city STRING, max_temp DOUBLE, max_temp_date STRING, min_temp DOUBLE, min_temp_date STRING",
+    "monthly_precipitation": "city STRING, year INT, month INT, precipitation DOUBLE",
+    "seasonal_comparison": "city STRING, year INT, season STRING, avg_temp DOUBLE, total_precipitation DOUBLE",
+    "extreme_weather": ("city STRING, avg_extreme_heat_days DOUBLE, avg_extreme_cold_days DOUBLE, "
+                        "avg_heavy_rain_days DOUBLE"),
+    "city_humidity": "city STRING, year INT, avg_humidity DOUBLE",
+    "wind_stats": "city STRING, avg_wind_speed DOUBLE, max_wind_speed DOUBLE, min_wind_speed DOUBLE",
+    "temp_trend": ("city STRING, trend ARRAY<STRUCT<year: INT, avg_temp: DOUBLE, temp_change: DOUBLE>>, "
+                   "total_change DOUBLE, start_temp DOUBLE, end_temp DOUBLE"),
+    "precipitation_trend": ("city STRING, trend ARRAY<STRUCT<year: INT, total_precipitation: DOUBLE, "
+                            "precip_change: DOUBLE>>, total_change DOUBLE, start_precip DOUBLE, end_precip DOUBLE"),
+    "annual_extreme_trend": ("city STRING, trend ARRAY<STRUCT<year: INT, extreme_heat_days: BIGINT, "
+                             "extreme_cold_days: BIGINT, heavy_rain_days: BIGINT>>"),
+}
