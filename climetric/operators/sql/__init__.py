@@ -22,4 +22,10 @@ def reference_sql(name: str) -> str:
     """A complete DuckDB query for ``name``, with the clean rows as a CTE."""
     if name == "clean_observations":
         return _text(name)
-    return f"WITH clean AS (\n{_text('clean_observations')}\n)\n{_text(name)}"
+    lines = _text(name).splitlines()
+    comments = [ln for ln in lines if ln.startswith("--")]
+    body = "\n".join(ln for ln in lines if not ln.startswith("--")).strip()
+    head = "\n".join(comments + ["WITH clean AS (", _text("clean_observations").strip(), ")"])
+    if body[:5].upper() == "WITH ":
+        return f"{head},\n{body[5:]}"
+    return f"{head}\n{body}"
