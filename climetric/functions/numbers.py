@@ -31,7 +31,7 @@ def text_problem(text: str | Column) -> Column:
     """Why text is not a usable number: 'missing', 'not_a_number', or null when it is one."""
     t = _col(text)
     return (
-        F.when(t.isNull() | (F.trim(t) == ""), F.lit("missing"))
+        F.when(t.isNull() | t.rlike(r"^\s*$"), F.lit("missing"))
         .when(lenient_number(t).isNull(), F.lit("not_a_number"))
     )
 

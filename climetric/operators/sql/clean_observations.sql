@@ -1,19 +1,19 @@
 -- Raw observation rows kept by validation, typed. DuckDB dialect.
 SELECT city,
-       CAST(date AS DATE) AS date,
-       CAST(year AS INTEGER) AS year,
-       CAST(month AS INTEGER) AS month,
-       CAST(trim(temp_avg) AS DOUBLE) AS temp_avg,
-       CAST(trim(temp_max) AS DOUBLE) AS temp_max,
-       CAST(trim(temp_min) AS DOUBLE) AS temp_min,
-       CAST(trim(humidity) AS DOUBLE) AS humidity,
-       CAST(trim(precipitation) AS DOUBLE) AS precipitation,
-       CAST(trim(wind_speed) AS DOUBLE) AS wind_speed,
+       TRY_CAST(date AS DATE) AS date,
+       TRY_CAST(year AS INTEGER) AS year,
+       TRY_CAST(month AS INTEGER) AS month,
+       TRY_CAST(trim(temp_avg) AS DOUBLE) AS temp_avg,
+       TRY_CAST(trim(temp_max) AS DOUBLE) AS temp_max,
+       TRY_CAST(trim(temp_min) AS DOUBLE) AS temp_min,
+       TRY_CAST(trim(humidity) AS DOUBLE) AS humidity,
+       TRY_CAST(trim(precipitation) AS DOUBLE) AS precipitation,
+       TRY_CAST(trim(wind_speed) AS DOUBLE) AS wind_speed,
        wind_direction,
-       CAST(trim(pressure) AS DOUBLE) AS pressure,
+       TRY_CAST(trim(pressure) AS DOUBLE) AS pressure,
        weather,
-       CAST(trim(lat) AS DOUBLE) AS lat,
-       CAST(trim(lon) AS DOUBLE) AS lon,
+       TRY_CAST(trim(lat) AS DOUBLE) AS lat,
+       TRY_CAST(trim(lon) AS DOUBLE) AS lon,
        loaded_at
 FROM raw_observations
 WHERE regexp_matches(temp_avg, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$')
