@@ -7,24 +7,46 @@ partitioned or in which order partial aggregates are merged.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Text of a finite decimal number, optional sign and exponent, white space around it allowed.
-NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-
-_INF = float("inf")
+# Exact decimal type used to recognise number text: it accepts plain and exponent notation with
+# white space around, and rejects words, nan, inf, hex and type suffixes that a double cast would take.
+DECIMAL_TYPE = "decimal(38,10)"
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def decimal_number(text: str | Column) -> Column:
+    """Text as an exact decimal when it is a finite decimal number, else null."""
+    return _col(text).try_cast(DECIMAL_TYPE)
+
+
+def decimal_in_range(text: str | Column, lo: float | None, hi: float | None) -> Column:
+    """True when text is a number within the inclusive bounds; null when it is not a number.
+
+    A two-sided range is tested as ``|d - mid| <= half`` so the text is parsed once.
+    """
+    d = decimal_number(text)
+    if lo is not None and hi is not None:
+        mid = (Decimal(str(lo)) + Decimal(str(hi))) / 2
+        half = (Decimal(str(hi)) - Decimal(str(lo))) / 2
+        return F.abs(d - F.lit(mid)) <= F.lit(half)
+    if lo is not None:
+        return d >= F.lit(Decimal(str(lo)))
+    if hi is not None:
+        return d <= F.lit(Decimal(str(hi)))
+    return d.isNotNull()
+
+
 def lenient_number(text: str | Column) -> Column:
     """Parse text as a finite double; anything else (null, blank, words, nan, inf) gives null."""
     t = _col(text)
-    v = t.try_cast("double")
-    return F.when(t.rlike(NUMBER_PATTERN) & (F.abs(v) < F.lit(_INF)), v)
+    return F.when(decimal_number(t).isNotNull(), t.try_cast("double"))
 
 
 def text_problem(text: str | Column) -> Column:
@@ -32,7 +54,7 @@ def text_problem(text: str | Column) -> Column:
     t = _col(text)
     return (
         F.when(t.isNull() | t.rlike(r"^\s*$"), F.lit("missing"))
-        .when(lenient_number(t).isNull(), F.lit("not_a_number"))
+        .when(decimal_number(t).isNull(), F.lit("not_a_number"))
     )
 
 
@@ -40,7 +62,7 @@ def strict_number(text: str | Column, name: str) -> Column:
     """Parse text as a double; null stays null, any other unparseable text fails the job."""
     t = _col(text)
     return F.when(t.isNull(), F.lit(None).cast("double")).when(
-        t.rlike(NUMBER_PATTERN), t.try_cast("double")
+        decimal_number(t).isNotNull(), t.try_cast("double")
     ).otherwise(F.raise_error(F.concat(F.lit(f"{name} is not a number: "), t)).cast("double"))
 
 

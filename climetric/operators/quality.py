@@ -15,26 +15,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climetric.functions.numbers import lenient_number, strict_date, strict_int, strict_number, text_problem
+from climetric.functions.numbers import decimal_in_range, strict_date, strict_int, strict_number, text_problem
 from climetric.schemas import OBSERVATION_COLUMNS, VALID_RANGES
 
 CHECKED_COLUMNS = list(VALID_RANGES)
 TEXT_COLUMNS = OBSERVATION_COLUMNS
 
 
-def in_range(value: Column, bounds: tuple[float | None, float | None]) -> Column:
-    lo, hi = bounds
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (value >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (value <= F.lit(hi))
-    return cond
-
-
 def column_ok(name: str, bounds: tuple[float | None, float | None]) -> Column:
     """True when the text column holds a finite number within bounds; never null."""
-    return F.coalesce(in_range(lenient_number(name), bounds), F.lit(False))
+    return F.coalesce(decimal_in_range(name, *bounds), F.lit(False))
 
 
 def is_valid(ranges: Mapping[str, tuple[float | None, float | None]] = VALID_RANGES) -> Column:
@@ -53,7 +43,7 @@ def failure_reason(ranges: Mapping[str, tuple[float | None, float | None]] = VAL
     for name, bounds in ranges.items():
         problem = text_problem(name)
         expr = expr.when(problem.isNotNull(), F.concat(F.lit(f"{name}:"), problem))
-        expr = expr.when(~in_range(lenient_number(name), bounds), F.lit(f"{name}:out_of_range"))
+        expr = expr.when(~decimal_in_range(name, *bounds), F.lit(f"{name}:out_of_range"))
     return expr
 
 
@@ -68,7 +58,7 @@ def typed_observations(kept: DataFrame) -> DataFrame:
         elif c in ("year", "month"):
             cols.append(strict_int(c, c).alias(c))
         elif c in VALID_RANGES:
-            cols.append(lenient_number(c).alias(c))
+            cols.append(F.col(c).try_cast("double").alias(c))
         else:
             cols.append(strict_number(c, c).alias(c))
     return kept.select(*cols, "loaded_at")

@@ -44,14 +44,15 @@ def latest_year_temps(city_avg_temp: DataFrame) -> DataFrame:
 def hottest_cities_by_year(city_avg_temp: DataFrame, top: int = 10) -> DataFrame:
     """Cities with rank <= top per year, rank = 1 + cities with a strictly higher mean.
 
-    Ranks are computed over the distinct values of a year (one-decimal temperatures,
+    Rows without a year are left out. Ranks are computed over the distinct values of a year (one-decimal temperatures,
     so about a thousand at most), not over all its cities, and joined back.
     """
-    values = city_avg_temp.groupBy("year", "avg_temp").agg(F.count(F.lit(1)).alias("_n"))
+    dated = city_avg_temp.where(F.col("year").isNotNull())
+    values = dated.groupBy("year", "avg_temp").agg(F.count(F.lit(1)).alias("_n"))
     higher = Window.partitionBy("year").orderBy(F.desc("avg_temp")).rowsBetween(Window.unboundedPreceding, -1)
     ranked = values.withColumn("rank", (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("int")) \
         .where(F.col("rank") <= top)
-    return city_avg_temp.join(ranked.select("year", "avg_temp", "rank"), ["year", "avg_temp"]) \
+    return dated.join(ranked.select("year", "avg_temp", "rank"), ["year", "avg_temp"]) \
         .select("year", "rank", "city", "avg_temp")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from climetric.operators.sql import available, reference_sql
@@ -11,10 +13,12 @@ from tests.compare import assert_same, duck
 NAMES = ["clean_observations"] + available()
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference(spark, data_dir, name, scale):
     folder = f"{data_dir}/{scale}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
     got = getattr(jobs, name)(spark, folder)
     expected = duck(folder).execute(reference_sql(name))
     cols = [d[0] for d in expected.description]
