@@ -104,8 +104,12 @@ def round1(x: str | Column) -> Column:
 
 
 def tenths(x: str | Column) -> Column:
-    """A one-decimal measure as an exact count of tenths (BIGINT)."""
-    return F.round(_col(x) * 10.0).cast("long")
+    """A one-decimal measure as an exact count of tenths (BIGINT).
+
+    ``x * 10`` of a one-decimal value lies within a few ulps of an integer, so the
+    nearest integer (``rint``, a plain floating-point operation) is exact.
+    """
+    return F.rint(_col(x) * 10.0).cast("long")
 
 
 def from_tenths(t: str | Column) -> Column:

@@ -240,7 +240,7 @@ def keyed_mean(clean: DataFrame, measure: str = "pressure", keys: tuple[str, ...
     places = DECIMALS.get(measure, 1) if decimals is None else decimals
     scale = 10 ** places
     agg = clean.groupBy(*keys).agg(
-        F.sum(F.round(F.col(measure) * float(scale)).cast("long")).alias("_s"),
+        F.sum(F.rint(F.col(measure) * float(scale)).cast("long")).alias("_s"),
         F.count(measure).alias("_n"),
     )
     if places >= 1:

@@ -2,7 +2,8 @@
 
 The clean rows are read once and aggregated once to city, year and month; the
 rollup (about thirty times smaller than the daily rows) is persisted and every
-result is merged from it. Each result is then saved as a named JSON dataset.
+result is merged from it. All ten are saved by one write job as named JSON
+datasets.
 """
 
 from __future__ import annotations
@@ -11,10 +12,8 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from climetric.operators import summaries, trends
-from climetric.sources.files import first_readable, read_clean_csv, read_result_json, write_result_json
+from climetric.sources.files import first_readable, read_clean_csv, result_row_counts, write_results_json
 
 # Result name -> function finishing it from the monthly rollup, in the order they are saved.
 ANALYSES: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -50,16 +49,11 @@ def load_clean(spark: SparkSession, sources: list[tuple[str, str]]) -> DataFrame
 
 
 def run_all_analyses(spark: SparkSession, clean: DataFrame, output_dir: str) -> DataFrame:
-    """Compute the ten results, save each as ``output_dir/<name>`` JSON, return rows per result."""
+    """Compute the ten results, save each as JSON under ``output_dir`` (see ``result_path``), and
+    return the rows of each saved dataset."""
     results, rollup = compute_all(clean)
     try:
-        for name, df in results.items():
-            write_result_json(df, f"{output_dir}/{name}")
+        write_results_json(results, output_dir)
     finally:
         rollup.unpersist()
-    counts = None
-    for name in results:
-        one = read_result_json(spark, f"{output_dir}/{name}", name).agg(
-            F.lit(name).alias("result"), F.count(F.lit(1)).alias("rows"))
-        counts = one if counts is None else counts.unionByName(one)
-    return counts
+    return result_row_counts(spark, output_dir, list(results))

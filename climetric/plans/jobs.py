@@ -22,10 +22,10 @@ from climetric.operators import (
     trends,
     views,
 )
+from climetric.operators.rollup import measure_rollup
 from climetric.plans import analyses, bundle, pipeline, publish
 from climetric.session import job_dir
 from climetric.sources import tables
-from climetric.sources.files import write_observation_csv
 
 # Defaults of the parameterised lookups: the city and year they show.
 DEFAULT_CITY = "霁澜"
@@ -190,11 +190,11 @@ def city_month_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_all_analyses(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean rows written as the local CSV copy, then all ten analyses read from the first
-    existing of the published dataset and that copy, saved as JSON datasets."""
+    """Clean rows written as the local copy, then all ten analyses over the first existing of the
+    published dataset and that copy, saved as JSON datasets."""
     out = job_dir(spark, "run_all_analyses")
-    write_observation_csv(clean(spark, folder), f"{out}/clean_csv")
-    sources = [(f"{out}/published", "parquet"), (f"{out}/clean_csv", "csv")]
+    clean(spark, folder).write.mode("errorifexists").parquet(f"{out}/clean")
+    sources = [(f"{out}/published", "parquet"), (f"{out}/clean", "parquet")]
     return analyses.run_all_analyses(spark, analyses.load_clean(spark, sources), f"{out}/results")
 
 
@@ -237,9 +237,10 @@ def latest_year_temps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def serve_overview(spark: SparkSession, folder: str) -> DataFrame:
-    c = clean(spark, folder)
-    return views.overview(summaries.city_avg_temp(c), summaries.city_temp_extremes(c),
-                          summaries.extreme_weather(c))
+    """The overview record; its three parts share one city-and-year rollup (one scan, one shuffle)."""
+    rollup = measure_rollup(clean(spark, folder), ["city", "year"])
+    return views.overview(summaries.city_avg_temp_from(rollup), summaries.city_temp_extremes_from(rollup),
+                          summaries.extreme_weather_from(rollup))
 
 
 def hottest_cities_by_year(spark: SparkSession, folder: str) -> DataFrame:
