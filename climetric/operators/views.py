@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from climetric.schemas import DEFAULT_LATEST_YEAR
+from climetric.schemas import DEFAULT_LATEST_YEAR, RESULT_KEYS
+
+
+def ordered_result(result: DataFrame, name: str) -> DataFrame:
+    """A standard result sorted ascending by its key (strings by code point), as it is served."""
+    return result.orderBy(*RESULT_KEYS[name])
+
+
+def dataset_preview(published: DataFrame, n: int = 4) -> DataFrame:
+    """The first ``n`` rows of published observations by city and date."""
+    return published.orderBy("city", "date").limit(n)
 
 
 def city_list(city_avg_temp: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ def named_results(results: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The ten analyses plus the city and year lists derived from the yearly means."""
     out = {"cities": views.city_list(results["city_avg_temp"]),
            "years": views.year_list(results["city_avg_temp"])}
-    out.update(results)
+    out.update({n: views.ordered_result(df, n) for n, df in results.items()})
     return out
 
 

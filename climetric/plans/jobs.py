@@ -7,7 +7,9 @@ the session's shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from climetric.operators import (
@@ -27,6 +29,8 @@ from climetric.plans import analyses, bundle, pipeline, publish
 from climetric.session import job_dir
 from climetric.sources import tables
 
+log = logging.getLogger(__name__)
+
 # Defaults of the parameterised lookups: the city and year they show.
 DEFAULT_CITY = "霁澜"
 DEFAULT_YEAR = 2024
@@ -65,12 +69,21 @@ def collect_daily_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_collect(spark: SparkSession, folder: str) -> DataFrame:
-    """Existing raw rows plus rows of pending cities, written as a new raw file and read back."""
+    """Existing raw rows plus rows of pending cities, written as a new raw file and read back.
+
+    The existing file is only read; the result goes to a new location. Rows, cities and days
+    added per city are logged.
+    """
     out = job_dir(spark, "incremental_collect")
-    merged = ingest.incremental_collect(raw(spark, folder), payloads(spark, folder), catalog(spark, folder),
+    existing = raw(spark, folder)
+    merged = ingest.incremental_collect(existing, payloads(spark, folder), catalog(spark, folder),
                                         F.current_timestamp())
     merged.write.mode("errorifexists").parquet(f"{out}/raw_observations")
-    return spark.read.parquet(f"{out}/raw_observations")
+    written = spark.read.parquet(f"{out}/raw_observations")
+    added = written.join(existing.select("city").distinct(), "city", "left_anti")
+    for r in ingest.load_report(added).collect():
+        log.info("added %s: %d rows, %d days", r["city"], r["rows"], r["days"])
+    return written
 
 
 def pending_cities(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,10 +106,18 @@ def refetch_revisions(spark: SparkSession, folder: str) -> DataFrame:
 # ---- validation ----------------------------------------------------------------------------------
 
 def clean_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """Validated typed rows, written as the clean observation dataset and read back."""
+    """Validated typed rows, written as the clean observation dataset and read back.
+
+    Rows read, removed and kept are counted while the rows are written (one pass) and logged.
+    """
     out = job_dir(spark, "clean_observations")
-    rows = clean(spark, folder)
-    rows.write.mode("errorifexists").parquet(f"{out}/clean")
+    counts = Observation("cleaning")
+    observed = raw(spark, folder).observe(
+        counts, F.count(F.lit(1)).alias("total_rows"), F.count_if(~quality.is_valid()).alias("removed_rows"))
+    quality.clean_observations(observed).write.mode("errorifexists").parquet(f"{out}/clean")
+    seen = counts.get
+    log.info("cleaning: %d rows read, %d removed, %d kept", seen["total_rows"], seen["removed_rows"],
+             seen["total_rows"] - seen["removed_rows"])
     return spark.read.parquet(f"{out}/clean")
 
 
