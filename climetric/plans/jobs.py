@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from climetric.operators import (
@@ -108,17 +108,15 @@ def refetch_revisions(spark: SparkSession, folder: str) -> DataFrame:
 def clean_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Validated typed rows, written as the clean observation dataset and read back.
 
-    Rows read, removed and kept are counted while the rows are written (one pass) and logged.
+    Rows read, removed and kept are logged; both counts come from Parquet footers.
     """
     out = job_dir(spark, "clean_observations")
-    counts = Observation("cleaning")
-    observed = raw(spark, folder).observe(
-        counts, F.count(F.lit(1)).alias("total_rows"), F.count_if(~quality.is_valid()).alias("removed_rows"))
-    quality.clean_observations(observed).write.mode("errorifexists").parquet(f"{out}/clean")
-    seen = counts.get
-    log.info("cleaning: %d rows read, %d removed, %d kept", seen["total_rows"], seen["removed_rows"],
-             seen["total_rows"] - seen["removed_rows"])
-    return spark.read.parquet(f"{out}/clean")
+    source = raw(spark, folder)
+    quality.clean_observations(source).write.mode("errorifexists").parquet(f"{out}/clean")
+    written = spark.read.parquet(f"{out}/clean")
+    total, kept = source.count(), written.count()
+    log.info("cleaning: %d rows read, %d removed, %d kept", total, total - kept, kept)
+    return written
 
 
 def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
