@@ -76,10 +76,11 @@ def test_interpolation_brute_force(spark, folder, latest_pd):
     assert total == len(got)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_similar_cities_brute_force(spark, data_dir, scale):
     folder = f"{data_dir}/{scale}"
     clim = jobs.monthly_climatology(spark, folder).toPandas()
+    clim = clim[clim["month"].between(1, 12)]
     prof = clim.pivot(index="city", columns="month", values="avg_temp").dropna()
     assert prof.shape[1] == 12
     got = jobs.similar_climate_cities(spark, folder).toPandas()
@@ -94,9 +95,12 @@ def test_similar_cities_brute_force(spark, data_dir, scale):
     assert np.allclose([x[3] for x in got_rows], [x[3] for x in sorted(expected)], atol=1e-9)
 
 
-def test_cluster_laws(spark, folder):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_cluster_laws(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
     got = jobs.climate_zone_clusters(spark, folder).toPandas()
     clim = jobs.monthly_climatology(spark, folder).toPandas()
+    clim = clim[clim["month"].between(1, 12)]
     prof = clim.pivot(index="city", columns="month", values="avg_temp").dropna()
     assert set(got["city"]) == set(prof.index)
     assert got["cluster"].nunique() <= 6
