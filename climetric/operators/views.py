@@ -93,6 +93,6 @@ def overview(city_avg_temp: DataFrame, city_temp_extremes: DataFrame, extreme_we
         "city", "max_temp", "max_temp_date", "min_temp", "min_temp_date"))).alias("extremes"))
     ew = extreme_weather.agg(F.sort_array(F.collect_list(F.struct(
         "city", "avg_extreme_heat_days", "avg_extreme_cold_days", "avg_heavy_rain_days"))).alias("extreme_weather"))
-    # each side is a single-row global aggregate, so these joins pair exactly one row with one row
-    return stats.join(latest, how="inner", on=F.lit(True)).join(ext, how="inner", on=F.lit(True)) \
-        .join(ew, how="inner", on=F.lit(True))
+    # each part is a single-row global aggregate, attached as a scalar subquery
+    return stats.select("latest_year", "city_count", latest.scalar().alias("latest_avg_temps"),
+                        ext.scalar().alias("extremes"), ew.scalar().alias("extreme_weather"))
