@@ -34,7 +34,7 @@ def _trigger(writer, available_now: bool):
 # ---- payloads to daily rows ----------------------------------------------------------------------
 
 def start_payload_stream(spark: SparkSession, landing: str, catalog: DataFrame, sink: str, checkpoint: str,
-                         files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Normalize landing payloads into daily rows appended to the Parquet table at ``sink``."""
     rows = collect_daily_observations(_source(spark, landing, PAYLOAD_SCHEMA, files_per_batch), catalog)
     writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
@@ -44,7 +44,7 @@ def start_payload_stream(spark: SparkSession, landing: str, catalog: DataFrame,
 # ---- raw rows to clean and quarantined rows ------------------------------------------------------
 
 def start_clean_streams(spark: SparkSession, landing: str, clean_sink: str, quarantine_sink: str,
-                        checkpoint_root: str, files_per_batch: int | None = 1, available_now: bool = True
+                        checkpoint_root: str, files_per_batch: int | None = None, available_now: bool = True
                         ) -> list[StreamingQuery]:
     """Two exactly-once file-sink queries: clean rows to ``clean_sink``, removed rows with reasons to
     ``quarantine_sink``."""
@@ -64,7 +64,7 @@ MONTH_KEY = ["city", "year", "month"]
 
 
 def start_monthly_precipitation_stream(spark: SparkSession, landing: str, changes: str, checkpoint: str,
-                                       files_per_batch: int | None = 1, available_now: bool = True
+                                       files_per_batch: int | None = None, available_now: bool = True
                                        ) -> StreamingQuery:
     """Running exact totals per city, year and month, kept in streaming state (no watermark, so a late
     row updates its month however old). Each batch appends the updated totals to ``changes``."""
@@ -98,7 +98,7 @@ _LATEST_SCHEMA = ", ".join(
 
 
 def start_latest_daily_stream(spark: SparkSession, landing: str, changes: str, checkpoint: str,
-                              files_per_batch: int | None = 1, available_now: bool = True) -> StreamingQuery:
+                              files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Merge each batch's clean rows into the latest-row-per-city-day table kept at ``changes``.
 
     Each batch contributes its own latest row per city and day; ``read_latest_daily`` resolves the
