@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 
 from climetric.operators import daily, quality, summaries
+from climetric.session import job_dir
 from climetric.streaming import jobs as streams
 from tests.compare import assert_same
 from tests.helpers import raw_rows
@@ -37,7 +37,7 @@ def _run(queries):
 
 
 def test_clean_stream_restarts_without_loss_or_repeats(spark):
-    base = tempfile.mkdtemp(prefix="stream-")
+    base = job_dir(spark, "stream-test")
     batches = _batches(spark)
     start = lambda: streams.start_clean_streams(spark, f"{base}/landing", f"{base}/clean", f"{base}/quarantine",
                                                 f"{base}/checkpoint", files_per_batch=1)
@@ -54,7 +54,7 @@ def test_clean_stream_restarts_without_loss_or_repeats(spark):
 
 
 def test_monthly_totals_take_late_rows(spark):
-    base = tempfile.mkdtemp(prefix="stream-")
+    base = job_dir(spark, "stream-test")
     batches = _batches(spark)
     start = lambda: [streams.start_monthly_precipitation_stream(
         spark, f"{base}/landing", f"{base}/changes", f"{base}/checkpoint", files_per_batch=1)]
@@ -71,7 +71,7 @@ def test_monthly_totals_take_late_rows(spark):
 
 
 def test_latest_daily_merge(spark):
-    base = tempfile.mkdtemp(prefix="stream-")
+    base = job_dir(spark, "stream-test")
     batches = _batches(spark)
     start = lambda: [streams.start_latest_daily_stream(
         spark, f"{base}/landing", f"{base}/changes", f"{base}/checkpoint", files_per_batch=1)]
