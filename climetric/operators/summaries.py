@@ -304,3 +304,39 @@ def ingest_summary(clean: DataFrame) -> DataFrame:
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
+
+
+# ---- long-term change per calendar month ---------------------------------------------------------
+
+def monthly_warming_trend_from(rollup: DataFrame) -> DataFrame:
+    """Per city and calendar month: least-squares slope (°C per year) of the month's mean temperature
+    over the years that have it; ``rollup`` must be at city, year and month grain."""
+    monthly = rollup.where(F.col("year").isNotNull() & (F.col("temp_avg_n") > 0)).select(
+        "city", "month", "year", (F.col("temp_avg_t").cast("double") / (F.col("temp_avg_n") * 10)).alias("_m"))
+    agg = monthly.groupBy("city", "month").agg(
+        F.count(F.lit(1)).cast("int").alias("years"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.regr_slope(F.col("_m"), F.col("year").cast("double")).alias("slope_per_year"),
+    )
+    return agg.where(F.col("years") >= 2)
+
+
+def monthly_warming_trend(clean: DataFrame) -> DataFrame:
+    return monthly_warming_trend_from(monthly_rollup(clean))
+
+
+def monthly_precipitation_anomaly_from(rollup: DataFrame) -> DataFrame:
+    """Each month's precipitation total minus the city's mean total for that calendar month over its
+    years; ``rollup`` must be at city, year and month grain. Not rounded."""
+    normal = rollup.groupBy("city", "month").agg(
+        (F.sum("precipitation_t").cast("double") / (F.count(F.lit(1)) * 10)).alias("normal_precipitation"))
+    total = from_tenths("precipitation_t")
+    return rollup.select("city", "year", "month", total.alias("precipitation")).join(
+        normal, ["city", "month"]).select(
+        "city", "year", "month", "precipitation", "normal_precipitation",
+        (F.col("precipitation") - F.col("normal_precipitation")).alias("anomaly"))
+
+
+def monthly_precipitation_anomaly(clean: DataFrame) -> DataFrame:
+    return monthly_precipitation_anomaly_from(monthly_rollup(clean))

@@ -352,6 +352,14 @@ def extreme_days_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.extreme_days_by_month(clean(spark, folder))
 
 
+def monthly_warming_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.monthly_warming_trend(clean(spark, folder))
+
+
+def monthly_precipitation_anomaly(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.monthly_precipitation_anomaly(clean(spark, folder))
+
+
 # ---- sketches, neighbours and models ------------------------------------------------------------------
 
 def approx_temp_percentiles(spark: SparkSession, folder: str) -> DataFrame:
