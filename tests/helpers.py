@@ -12,7 +12,7 @@ LOADED = dt.datetime(2026, 1, 15, 12, 0, tzinfo=dt.timezone.utc)
 
 
 def raw_rows(spark: SparkSession, rows: list[dict], loaded_at: dt.datetime = LOADED) -> DataFrame:
-    """Raw observation rows from partial dicts; missing text fields get plausible valid values."""
+    """Made-up raw observation rows from partial dicts; missing text fields get plausible valid values."""
     defaults = {
         "city": "A", "date": "2020-01-01", "temp_avg": "10.0", "temp_max": "15.0", "temp_min": "5.0",
         "humidity": "50.0", "precipitation": "0.0", "wind_speed": "2.0", "wind_direction": "北",
@@ -29,7 +29,7 @@ def raw_rows(spark: SparkSession, rows: list[dict], loaded_at: dt.datetime = LOA
     return spark.createDataFrame(out, RAW_SCHEMA)
 
 
-# The golden clean rows: exact thresholds, a tied maximum, a rounding tie, December, a gap year
+# Made-up golden clean rows: exact thresholds, a tied maximum, a rounding tie, December, a gap year
 # and a city with a single row.
 GOLDEN = [
     ("A", "2020-01-15", "-8.0", "-2.0", "-10.0", "40.0", "0.0", "2.0"),

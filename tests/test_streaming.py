@@ -16,7 +16,7 @@ def _t(day: int) -> dt.datetime:
 
 
 def _batches(spark):
-    """Three landed batches; the last holds a late row for an old month and a revised day."""
+    """Three made-up landed batches; the last holds a late row for an old month and a revised day."""
     b1 = raw_rows(spark, [{"date": "2020-01-01", "precipitation": "1.0"}, {"date": "2020-01-02", "humidity": "x"},
                           {"date": "2020-01-02", "precipitation": "2.5"}], loaded_at=_t(1))
     b2 = raw_rows(spark, [{"date": "2020-02-01", "precipitation": "0.4"}, {"city": "B", "date": "2020-02-01"},

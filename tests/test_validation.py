@@ -8,6 +8,7 @@ from climetric.operators import quality
 from tests.helpers import raw_rows
 
 
+# made-up raw values, many of them deliberately invalid text
 @pytest.mark.parametrize("column,text,kept", [
     ("temp_avg", "-50.0", True), ("temp_avg", "55.0", True), ("temp_avg", "55.1", False),
     ("temp_avg", "60.2", False), ("humidity", "0.0", True), ("humidity", "100.0", True),
