@@ -108,3 +108,20 @@ def test_end_to_end_run(spark, data_dir):
 def test_saved_results_have_declared_schemas():
     for ddl in RESULT_SCHEMAS.values():
         assert ddl.startswith("city STRING")
+
+
+def test_publish_failure_only_warns(spark, data_dir):
+    import glob
+    from pyspark.sql import functions as F
+
+    from climetric.plans import pipeline
+
+    base = job_dir(spark, "warn-test")
+    spark.range(1).selectExpr("CAST(id AS STRING) AS value").write.text(f"{base}/blocker")
+    a_file = glob.glob(f"{base.replace('file:', '')}/blocker/part-*")[0]
+    folder = f"{data_dir}/sf0.001"
+    stages = {r["stage"]: r for r in pipeline.end_to_end_run(
+        spark, jobs.raw(spark, folder), jobs.payloads(spark, folder), jobs.catalog(spark, folder),
+        f"{base}/run", f"file:{a_file}/published", f"{base}/tables", F.current_timestamp()).collect()}
+    assert stages["publish"]["status"] == "warning"
+    assert stages["analyse"]["status"] == "ok" and stages["store"]["status"] == "ok"
