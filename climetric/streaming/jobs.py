@@ -122,3 +122,47 @@ def read_latest_daily(spark: SparkSession, changes: str) -> DataFrame:
     return log.groupBy("city", "date").agg(best).select(
         "city", "date", *[F.col(f"_b.{c}").alias(c) for c in rest], F.col("_b.loaded_at").alias("loaded_at")
     ).select(*OBSERVATION_COLUMNS, "loaded_at")
+
+
+def merge_latest(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+    """One row per city and day: an arriving row replaces the stored one when its loaded_at is greater
+    or equal; otherwise the stored row stays. Both inputs hold observation columns and loaded_at."""
+    rest = [c for c in OBSERVATION_COLUMNS if c not in ("city", "date")]
+    cols = OBSERVATION_COLUMNS + ["loaded_at"]
+    both = stored.select(*cols, F.lit(0).alias("_arriving")).unionByName(
+        arriving.select(*cols, F.lit(1).alias("_arriving")))
+    best = F.max(F.struct("loaded_at", "_arriving", *rest)).alias("_b")
+    return both.groupBy("city", "date").agg(best).select(
+        "city", "date", *[F.col(f"_b.{c}").alias(c) for c in rest], F.col("_b.loaded_at").alias("loaded_at")
+    ).select(*cols)
+
+
+def start_latest_daily_merge_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
+                                    files_per_batch: int | None = None, available_now: bool = True
+                                    ) -> StreamingQuery:
+    """Merge each batch's clean rows into the versioned latest-row table at ``target``.
+
+    Every batch reads the current version, merges (``merge_latest``) and commits a new version, so
+    readers never see a half-merged table, and replaying a batch after a restart yields the same table.
+    """
+    from climetric.sources.versions import latest_version_path, write_version
+
+    clean = clean_observations(_source(spark, landing, RAW_SCHEMA, files_per_batch))
+    schema = ", ".join(_LATEST_SCHEMA.split(", ")[:-1])
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        current = latest_version_path(spark, target)
+        stored = spark.read.schema(schema).parquet(current) if current else spark.createDataFrame([], schema)
+        write_version(spark, merge_latest(stored, latest_daily_observations(batch)), target)
+
+    writer = clean.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
+
+
+def read_latest_target(spark: SparkSession, target: str) -> DataFrame:
+    """The current version of the merged latest-row table."""
+    from climetric.sources.versions import latest_version_path
+
+    path = latest_version_path(spark, target)
+    schema = ", ".join(_LATEST_SCHEMA.split(", ")[:-1])
+    return spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)

@@ -86,3 +86,25 @@ def test_latest_daily_merge(spark):
     assert_same(got.collect(), expected.collect())
     revised = [r for r in got.collect() if r["city"] == "A" and r["date"] == dt.date(2020, 1, 1)]
     assert revised[0]["temp_avg"] == 11.0
+
+
+def test_latest_daily_merge_into_target(spark):
+    base = job_dir(spark, "stream-test")
+    batches = _batches(spark)
+    start = lambda: [streams.start_latest_daily_merge_stream(
+        spark, f"{base}/landing", f"{base}/target", f"{base}/checkpoint", files_per_batch=1)]
+    _land(batches[0], f"{base}/landing")
+    _run(start())
+    for b in batches[1:]:
+        _land(b, f"{base}/landing")
+    _run(start())
+    everything = batches[0].unionByName(batches[1]).unionByName(batches[2])
+    expected = daily.latest_daily_observations(quality.clean_observations(everything))
+    assert_same(streams.read_latest_target(spark, f"{base}/target").collect(), expected.collect())
+
+
+def test_merge_is_idempotent(spark):
+    clean = quality.clean_observations(_batches(spark)[0])
+    once = streams.merge_latest(clean.limit(0), daily.latest_daily_observations(clean))
+    twice = streams.merge_latest(once, daily.latest_daily_observations(clean))
+    assert_same(once.collect(), twice.collect())
