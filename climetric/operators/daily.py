@@ -57,19 +57,23 @@ def _days_in_year(year):
 
 
 def missing_days_by_year(clean: DataFrame) -> DataFrame:
-    """Per city and year within the city's span of years: expected, observed and missing days."""
+    """Per city and year within the city's span of years: expected, observed and missing days.
+
+    Each observed year also stands for the unobserved years up to the city's next observed year
+    (found with ``lead`` over the city's years), so no calendar is joined back to the data.
+    """
     observed = (
         clean.groupBy("city", "year", "date").agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("city", "year").agg(F.count("date").alias("observed_days"))
+        .groupBy("city", "year").agg(F.count("date").alias("_obs"))
     )
-    span = observed.where(F.col("year").isNotNull()).groupBy("city").agg(
-        F.min("year").alias("_lo"), F.max("year").alias("_hi"))
-    years = span.select("city", F.explode(F.sequence("_lo", "_hi")).alias("year"))
-    out = years.join(observed, ["city", "year"], "left")
-    expected = _days_in_year(F.col("year")).cast("int")
-    observed_days = F.coalesce(F.col("observed_days"), F.lit(0)).cast("int")
-    return out.select(
-        "city", "year", expected.alias("expected_days"), observed_days.alias("observed_days"),
+    dated = observed.where(F.col("year").isNotNull())
+    nxt = F.lead("year").over(Window.partitionBy("city").orderBy("year"))
+    spans = dated.withColumn("_next", nxt).select(
+        "city", "year", "_obs", F.explode(F.sequence("year", F.coalesce(F.col("_next") - 1, F.col("year")))).alias("_y"))
+    observed_days = F.when(F.col("_y") == F.col("year"), F.col("_obs")).otherwise(0).cast("int")
+    expected = _days_in_year(F.col("_y")).cast("int")
+    return spans.select(
+        "city", F.col("_y").alias("year"), expected.alias("expected_days"), observed_days.alias("observed_days"),
         (expected - observed_days).alias("missing_days"),
     )
 
@@ -77,15 +81,14 @@ def missing_days_by_year(clean: DataFrame) -> DataFrame:
 def late_loaded_rows(clean: DataFrame, late_after_hours: int = 720) -> DataFrame:
     """Per city: first and last load time and the rows loaded over 30 days after the first.
 
-    The per-city first load is a small aggregate joined back to the rows; adaptive
+    The per-city load span is a small aggregate joined back to the rows (two scans); adaptive
     execution broadcasts it or splits a hot city's partition.
     """
-    first = clean.groupBy("city").agg(F.min("loaded_at").alias("first_loaded_at"),
-                                      F.max("loaded_at").alias("last_loaded_at"))
+    span = clean.groupBy("city").agg(F.min("loaded_at").alias("first_loaded_at"),
+                                     F.max("loaded_at").alias("last_loaded_at"))
     late = F.col("loaded_at") > F.col("first_loaded_at") + F.expr(f"INTERVAL {late_after_hours} HOURS")
-    counted = clean.select("city", "loaded_at").join(first.select("city", "first_loaded_at"), "city") \
-        .groupBy("city").agg(F.count_if(late).alias("late_rows"))
-    return first.join(counted, "city").select("city", "first_loaded_at", "last_loaded_at", "late_rows")
+    return clean.select("city", "loaded_at").join(span, "city") \
+        .groupBy("city", "first_loaded_at", "last_loaded_at").agg(F.count_if(late).alias("late_rows"))
 
 
 def _daily_mean(clean: DataFrame) -> DataFrame:
@@ -123,30 +126,21 @@ def rolling_7day_mean_temperature(daily: DataFrame, days: int = 7) -> DataFrame:
 def missing_day_interpolation(daily: DataFrame) -> DataFrame:
     """Every date from a city's first to last date; missing ones linearly interpolated.
 
-    The calendar of each city is generated from its own span, so a city's frame holds
-    one row per calendar day.
+    Each present day expands to itself and the missing days before the city's next present day
+    (found with ``lead``), interpolating towards that day, so a city's frame holds one row per
+    present day and no calendar is joined back.
     """
-    d = daily.where(F.col("date").isNotNull()).select("city", "date", "temp_avg")
-    span = d.groupBy("city").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
-    calendar = span.select("city", F.explode(F.sequence("_lo", "_hi")).alias("date"))
-    full = calendar.join(d, ["city", "date"], "left").withColumn("_d", F.unix_date("date"))
-    before = Window.partitionBy("city").orderBy("_d").rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy("city").orderBy("_d").rowsBetween(0, Window.unboundedFollowing)
-    present_d = F.when(F.col("temp_avg").isNotNull(), F.col("_d"))
-    with_ends = full.select(
-        "city", "date", "temp_avg", "_d",
-        F.last(present_d, ignorenulls=True).over(before).alias("_pd"),
-        F.last("temp_avg", ignorenulls=True).over(before).alias("_pv"),
-        F.first(present_d, ignorenulls=True).over(after).alias("_nd"),
-        F.first("temp_avg", ignorenulls=True).over(after).alias("_nv"),
-    )
-    frac = (F.col("_d") - F.col("_pd")).cast("double") / (F.col("_nd") - F.col("_pd"))
-    filled = F.col("_pv") + (F.col("_nv") - F.col("_pv")) * frac
-    return with_ends.select(
-        "city", "date",
-        F.when(F.col("temp_avg").isNotNull(), F.col("temp_avg")).otherwise(filled).alias("temp_avg"),
-        F.col("temp_avg").isNull().alias("filled"),
-    )
+    d = daily.where(F.col("date").isNotNull() & F.col("temp_avg").isNotNull()).select("city", "date", "temp_avg")
+    w = Window.partitionBy("city").orderBy("date")
+    with_next = d.select("city", "date", "temp_avg",
+                         F.lead("date").over(w).alias("_nd"), F.lead("temp_avg").over(w).alias("_nv"))
+    last_day = F.coalesce(F.date_sub("_nd", 1), F.col("date"))
+    expanded = with_next.select("city", "date", "temp_avg", "_nd", "_nv",
+                                F.explode(F.sequence("date", last_day)).alias("_day"))
+    frac = F.datediff("_day", "date").cast("double") / F.datediff("_nd", "date")
+    filled = F.col("_day") != F.col("date")
+    value = F.when(filled, F.col("temp_avg") + (F.col("_nv") - F.col("temp_avg")) * frac).otherwise(F.col("temp_avg"))
+    return expanded.select("city", F.col("_day").alias("date"), value.alias("temp_avg"), filled.alias("filled"))
 
 
 def daily_hottest_city(clean: DataFrame) -> DataFrame:

@@ -42,17 +42,22 @@ def cold_spells(clean: DataFrame, threshold: float = COLD_THRESHOLD, min_days: i
 
 
 def longest_dry_spell(clean: DataFrame) -> DataFrame:
-    """Per city and year: the longest run of dry dates (all rows 0 mm) and where the earliest such run starts."""
-    daily = clean.groupBy("city", "year", "date").agg(F.max("precipitation").alias("_p"))
-    years = daily.select("city", "year").distinct()
-    dry = _runs(daily.where(F.col("date").isNotNull() & (F.col("_p") == 0)), ["city", "year"])
-    runs = dry.groupBy("city", "year", "_run").agg(
-        F.count(F.lit(1)).alias("_len"), F.min("date").alias("_start"))
-    # longest run first, earliest start among equally long runs
-    best = runs.groupBy("city", "year").agg(
-        F.max(F.struct("_len", (-F.unix_date("_start")).alias("_neg"))).alias("_b"))
-    out = years.join(best, ["city", "year"], "left")
-    return out.select(
+    """Per city and year: the longest run of dry dates (all rows 0 mm) and where the earliest such run starts.
+
+    One window numbers dry and wet dates separately within each city and year, so runs of dry
+    dates fall out of the same pass that finds years without any.
+    """
+    daily = clean.where(F.col("date").isNotNull()).groupBy("city", "year", "date").agg(
+        (F.max("precipitation") == 0).alias("_dry"))
+    undated = clean.where(F.col("date").isNull()).select("city", "year", F.lit(None).cast("date").alias("date"),
+                                                         F.lit(False).alias("_dry"))
+    runs = _runs(daily, ["city", "year", "_dry"]).unionByName(undated.withColumn("_run", F.lit(None).cast("int")))
+    per_run = runs.groupBy("city", "year", "_dry", "_run").agg(
+        F.count("date").alias("_len"), F.min("date").alias("_start"))
+    # longest dry run first, earliest start among equally long runs; years without one give null
+    best = F.max(F.when(F.col("_dry"), F.struct("_len", (-F.unix_date("_start")).alias("_neg"))))
+    per_year = per_run.groupBy("city", "year").agg(best.alias("_b"))
+    return per_year.select(
         "city", "year",
         F.coalesce(F.col("_b._len"), F.lit(0)).cast("int").alias("dry_days"),
         F.date_from_unix_date(-F.col("_b._neg")).alias("start_date"),
