@@ -47,11 +47,9 @@ def longest_dry_spell(clean: DataFrame) -> DataFrame:
     One window numbers dry and wet dates separately within each city and year, so runs of dry
     dates fall out of the same pass that finds years without any.
     """
-    daily = clean.where(F.col("date").isNotNull()).groupBy("city", "year", "date").agg(
-        (F.max("precipitation") == 0).alias("_dry"))
-    undated = clean.where(F.col("date").isNull()).select("city", "year", F.lit(None).cast("date").alias("date"),
-                                                         F.lit(False).alias("_dry"))
-    runs = _runs(daily, ["city", "year", "_dry"]).unionByName(undated.withColumn("_run", F.lit(None).cast("int")))
+    daily = clean.groupBy("city", "year", "date").agg((F.max("precipitation") == 0).alias("_dry"))
+    # rows without a date form their own group with a null run and no length
+    runs = _runs(daily, ["city", "year", "_dry"])
     per_run = runs.groupBy("city", "year", "_dry", "_run").agg(
         F.count("date").alias("_len"), F.min("date").alias("_start"))
     # longest dry run first, earliest start among equally long runs; years without one give null

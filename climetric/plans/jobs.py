@@ -224,8 +224,9 @@ def end_to_end_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def result_bundle(spark: SparkSession, folder: str) -> DataFrame:
-    results, _ = analyses.compute_all(clean(spark, folder))
-    return bundle.result_bundle(results)
+    """All twelve named results from one checkpointed monthly rollup."""
+    rollup = summaries.monthly_rollup(clean(spark, folder)).checkpoint()
+    return bundle.result_bundle({name: fn(rollup) for name, fn in analyses.ANALYSES.items()})
 
 
 # ---- views -------------------------------------------------------------------------------------
@@ -252,12 +253,14 @@ def seasonal_lookup(spark: SparkSession, folder: str, city: str = DEFAULT_CITY)
 
 
 def latest_year_temps(spark: SparkSession, folder: str) -> DataFrame:
-    return views.latest_year_temps(city_avg_temp(spark, folder))
+    """The yearly means are checkpointed first: both the latest year and the rows of it come from them."""
+    return views.latest_year_temps(city_avg_temp(spark, folder).checkpoint())
 
 
 def serve_overview(spark: SparkSession, folder: str) -> DataFrame:
-    """The overview record; its three parts share one city-and-year rollup (one scan, one shuffle)."""
-    rollup = measure_rollup(clean(spark, folder), ["city", "year"])
+    """The overview record; its three parts share one city-and-year rollup, checkpointed so the
+    observations are read once."""
+    rollup = measure_rollup(clean(spark, folder), ["city", "year"]).checkpoint()
     return views.overview(summaries.city_avg_temp_from(rollup), summaries.city_temp_extremes_from(rollup),
                           summaries.extreme_weather_from(rollup))
 
