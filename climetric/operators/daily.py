@@ -19,17 +19,29 @@ MEASURE_VERSION_COLUMNS = [
 ]
 
 
-def latest_daily_observations(clean: DataFrame) -> DataFrame:
-    """One row per city and date: the clean row loaded last, all columns unchanged.
+# Order in which rows sharing the greatest loaded_at are compared; a narrow pick over a prefix of it
+# chooses the same values as the full pick.
+LATEST_TIE_ORDER = ["temp_avg", "year"] + [c for c in OBSERVATION_COLUMNS
+                                           if c not in ("city", "date", "temp_avg", "year")]
 
-    ``max`` over a struct led by loaded_at picks the latest row (ties broken by the
-    remaining fields, so the result is deterministic and idempotent).
+
+def latest_daily_observations(clean: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per city and date: the clean row loaded last.
+
+    ``max`` over a struct led by loaded_at picks the latest row; rows sharing it are ordered by
+    ``LATEST_TIE_ORDER``, so the result is deterministic and idempotent. With ``columns`` (a prefix
+    of that order), only those columns are parsed, carried and returned, with the same values the
+    full pick gives.
     """
-    rest = [c for c in OBSERVATION_COLUMNS if c not in ("city", "date")]
+    rest = LATEST_TIE_ORDER if columns is None else list(columns)
+    if rest != LATEST_TIE_ORDER[:len(rest)]:
+        raise ValueError(f"columns must be a prefix of {LATEST_TIE_ORDER}")
     best = F.max(F.struct("loaded_at", *rest)).alias("_best")
-    return clean.groupBy("city", "date").agg(best).select(
-        "city", "date", *[F.col(f"_best.{c}").alias(c) for c in rest], F.col("_best.loaded_at").alias("loaded_at")
-    ).select(*OBSERVATION_COLUMNS, "loaded_at")
+    picked = clean.groupBy("city", "date").agg(best).select(
+        "city", "date", *[F.col(f"_best.{c}").alias(c) for c in rest], F.col("_best.loaded_at").alias("loaded_at"))
+    if columns is None:
+        return picked.select(*OBSERVATION_COLUMNS, "loaded_at")
+    return picked
 
 
 def duplicate_days_report(clean: DataFrame) -> DataFrame:
@@ -134,11 +146,12 @@ def missing_day_interpolation(daily: DataFrame) -> DataFrame:
     w = Window.partitionBy("city").orderBy("date")
     with_next = d.select("city", "date", "temp_avg",
                          F.lead("date").over(w).alias("_nd"), F.lead("temp_avg").over(w).alias("_nv"))
-    last_day = F.coalesce(F.date_sub("_nd", 1), F.col("date"))
+    gap = F.coalesce(F.datediff("_nd", "date"), F.lit(1))
     expanded = with_next.select("city", "date", "temp_avg", "_nd", "_nv",
-                                F.explode(F.sequence("date", last_day)).alias("_day"))
-    frac = F.datediff("_day", "date").cast("double") / F.datediff("_nd", "date")
-    filled = F.col("_day") != F.col("date")
+                                F.explode(F.sequence(F.lit(0), gap - 1)).alias("_k"))
+    expanded = expanded.withColumn("_day", F.date_add("date", F.col("_k")))
+    frac = F.col("_k").cast("double") / F.datediff("_nd", "date")
+    filled = F.col("_k") > 0
     value = F.when(filled, F.col("temp_avg") + (F.col("_nv") - F.col("temp_avg")) * frac).otherwise(F.col("temp_avg"))
     return expanded.select("city", F.col("_day").alias("date"), value.alias("temp_avg"), filled.alias("filled"))
 

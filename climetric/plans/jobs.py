@@ -52,8 +52,8 @@ def clean(spark: SparkSession, folder: str) -> DataFrame:
     return quality.clean_observations(raw(spark, folder))
 
 
-def latest(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.latest_daily_observations(clean(spark, folder))
+def latest(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    return daily.latest_daily_observations(clean(spark, folder), columns)
 
 
 # ---- collection -------------------------------------------------------------------------------
@@ -320,7 +320,7 @@ def frost_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def growing_degree_days(spark: SparkSession, folder: str) -> DataFrame:
-    return spells.growing_degree_days(latest(spark, folder))
+    return spells.growing_degree_days(latest(spark, folder, ["temp_avg", "year"]))
 
 
 def diurnal_range_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -336,7 +336,7 @@ def rain_intensity_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rolling_7day_mean_temperature(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.rolling_7day_mean_temperature(latest(spark, folder))
+    return daily.rolling_7day_mean_temperature(latest(spark, folder, ["temp_avg"]))
 
 
 def daily_hottest_city(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,7 +344,7 @@ def daily_hottest_city(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_day_interpolation(spark: SparkSession, folder: str) -> DataFrame:
-    return daily.missing_day_interpolation(latest(spark, folder))
+    return daily.missing_day_interpolation(latest(spark, folder, ["temp_avg"]))
 
 
 def yearly_temp_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,4 +386,4 @@ def rain_day_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_day_temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return models.next_day_temperature_forecast(latest(spark, folder))
+    return models.next_day_temperature_forecast(latest(spark, folder, ["temp_avg"]))

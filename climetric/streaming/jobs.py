@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from climetric.functions.numbers import from_tenths, tenths
-from climetric.operators.daily import latest_daily_observations
+from climetric.operators.daily import LATEST_TIE_ORDER, latest_daily_observations
 from climetric.operators.ingest import collect_daily_observations
 from climetric.operators.quality import clean_observations, quarantine_invalid_rows
 from climetric.schemas import OBSERVATION_COLUMNS, PAYLOAD_SCHEMA, RAW_SCHEMA
@@ -117,7 +117,7 @@ def start_latest_daily_stream(spark: SparkSession, landing: str, changes: str, c
 def read_latest_daily(spark: SparkSession, changes: str) -> DataFrame:
     """The merged table: per city and day, the row with the greatest loaded_at, later batches winning ties."""
     log = spark.read.schema(_LATEST_SCHEMA).parquet(changes)
-    rest = [c for c in OBSERVATION_COLUMNS if c not in ("city", "date")]
+    rest = LATEST_TIE_ORDER
     best = F.max(F.struct("loaded_at", "batch_id", *rest)).alias("_b")
     return log.groupBy("city", "date").agg(best).select(
         "city", "date", *[F.col(f"_b.{c}").alias(c) for c in rest], F.col("_b.loaded_at").alias("loaded_at")
@@ -127,7 +127,7 @@ def read_latest_daily(spark: SparkSession, changes: str) -> DataFrame:
 def merge_latest(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """One row per city and day: an arriving row replaces the stored one when its loaded_at is greater
     or equal; otherwise the stored row stays. Both inputs hold observation columns and loaded_at."""
-    rest = [c for c in OBSERVATION_COLUMNS if c not in ("city", "date")]
+    rest = LATEST_TIE_ORDER
     cols = OBSERVATION_COLUMNS + ["loaded_at"]
     both = stored.select(*cols, F.lit(0).alias("_arriving")).unionByName(
         arriving.select(*cols, F.lit(1).alias("_arriving")))
