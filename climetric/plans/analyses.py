@@ -37,14 +37,24 @@ def compute_all(clean: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
 
 
 def load_clean(spark: SparkSession, sources: list[tuple[str, str]]) -> DataFrame:
-    """Clean rows from the first existing source, each given as (path, "parquet" or "csv").
+    """Clean rows from the first existing source, each given as (path, kind).
 
-    Typically the published Parquet dataset first and the local clean CSV copy second.
+    Kinds: "parquet" (a published clean dataset), "csv" (a clean CSV copy, header lines inside
+    dropped) and "raw" (a landed raw observation table, validated as it is read). Typically the
+    published dataset first and a local copy after it.
     """
-    formats = dict(sources)
+    from climetric.operators.quality import clean_observations
+    from climetric.sources.tables import read_raw_observations
+
+    kinds = dict(sources)
 
     def reader(s: SparkSession, path: str) -> DataFrame:
-        return read_clean_csv(s, path) if formats[path] == "csv" else s.read.parquet(path)
+        kind = kinds[path]
+        if kind == "csv":
+            return read_clean_csv(s, path)
+        if kind == "raw":
+            return clean_observations(read_raw_observations(s, path))
+        return s.read.parquet(path)
     return first_readable(spark, [p for p, _ in sources], reader)
 
 

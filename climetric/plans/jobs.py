@@ -209,11 +209,10 @@ def city_month_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_all_analyses(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean rows written as the local copy, then all ten analyses over the first existing of the
-    published dataset and that copy, saved as JSON datasets."""
+    """All ten analyses over the published clean dataset when there is one, else over the folder's
+    raw observations validated as they are read; saved as JSON datasets."""
     out = job_dir(spark, "run_all_analyses")
-    clean(spark, folder).write.mode("errorifexists").parquet(f"{out}/clean")
-    sources = [(f"{out}/published", "parquet"), (f"{out}/clean", "parquet")]
+    sources = [(f"{folder}/published_observations", "parquet"), (f"{folder}/raw_observations.parquet", "raw")]
     return analyses.run_all_analyses(spark, analyses.load_clean(spark, sources), f"{out}/results")
 
 
