@@ -97,3 +97,35 @@ def test_incremental_collect_adds_pending_cities_once(spark, catalog):
 def test_pending_cities(spark, catalog):
     raw = raw_rows(spark, [{"city": "A", "temp_avg": "junk"}])
     assert [r["city"] for r in ingest.pending_cities(catalog, raw).collect()] == ["B"]
+
+
+def test_json_payloads_by_city_folder(spark, catalog):
+    import json
+    import os
+
+    from climetric.session import job_dir
+    from climetric.sources.tables import read_payload_json
+
+    base = job_dir(spark, "payload-json-test")
+    folder = base.replace("file:", "")
+    # a made-up API response document, landed under the folder of the city it was requested for
+    doc = {"fetch_id": 9, "daily": {"time": ["2020-01-01"], "temperature_2m_max": [20.0],
+                                     "temperature_2m_min": [10.0], "temperature_2m_mean": [15.04],
+                                     "precipitation_sum": [None], "windspeed_10m_max": [7.2],
+                                     "relative_humidity_2m_mean": [50.0], "surface_pressure_mean": [1000.0],
+                                     "weathercode": [3]}}
+    os.makedirs(f"{folder}/city=A")
+    with open(f"{folder}/city=A/response.json", "w", encoding="utf-8") as f:
+        json.dump(doc, f)
+    payloads = read_payload_json(spark, base)
+    rows = ingest.collect_daily_observations(payloads, catalog).collect()
+    assert [(r["city"], r["temp_avg"], r["precipitation"], r["wind_speed"], r["weather"]) for r in rows] == \
+        [("A", 15.0, 0.0, 2.0, "阴")]
+
+
+def test_default_catalog(spark):
+    from climetric.sources.tables import default_city_catalog
+
+    cat = default_city_catalog(spark)
+    assert cat.count() == 10 and cat.select("city").distinct().count() == 10
+    assert cat.where("city = '北京'").first()["lat"] == 39.90
