@@ -59,13 +59,12 @@ def latest(spark: SparkSession, folder: str, columns: list[str] | None = None) -
 # ---- collection -------------------------------------------------------------------------------
 
 def collect_daily_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily rows from usable payloads of catalog cities, appended to a raw observation file."""
+    """Daily rows from usable payloads of catalog cities, appended as raw text to a raw observation
+    file; returns the typed rows."""
     rows = ingest.collect_daily_observations(payloads(spark, folder), catalog(spark, folder))
     out = job_dir(spark, "collect_daily_observations")
-    rows.write.mode("errorifexists").parquet(f"{out}/collected")
-    ingest.as_raw_text(spark.read.parquet(f"{out}/collected"), F.current_timestamp()) \
-        .write.mode("errorifexists").parquet(f"{out}/raw_append")
-    return spark.read.parquet(f"{out}/collected")
+    ingest.as_raw_text(rows, F.current_timestamp()).write.mode("append").parquet(f"{out}/raw_observations")
+    return rows
 
 
 def incremental_collect(spark: SparkSession, folder: str) -> DataFrame:

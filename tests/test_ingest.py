@@ -129,3 +129,16 @@ def test_default_catalog(spark):
     cat = default_city_catalog(spark)
     assert cat.count() == 10 and cat.select("city").distinct().count() == 10
     assert cat.where("city = '北京'").first()["lat"] == 39.90
+
+
+def test_raw_text_round_trip(spark, data_dir):
+    from climetric.plans import jobs
+
+    folder = f"{data_dir}/sf0.01"
+    rows = ingest.collect_daily_observations(jobs.payloads(spark, folder), jobs.catalog(spark, folder))
+    text = ingest.as_raw_text(rows, F.current_timestamp())
+    measures = ["temp_avg", "temp_max", "temp_min", "precipitation", "humidity", "pressure", "wind_speed", "lat", "lon"]
+    typed = rows.select("city", "date", "year", "month", *measures)
+    back = text.select("city", F.col("date").cast("date"), F.col("year").cast("int"), F.col("month").cast("int"),
+                       *[F.col(c).cast("double") for c in measures])
+    assert typed.exceptAll(back).count() == 0 and back.exceptAll(typed).count() == 0
