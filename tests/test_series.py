@@ -169,3 +169,14 @@ def test_growing_degree_days_from_latest(spark, folder, latest_pd):
     m = exp.merge(got, on=["city", "year"])
     assert len(m) == len(got)
     assert np.allclose(m["g"] / 10, m["gdd"]) and (m["n"] == m["days"]).all()
+
+
+def test_narrow_latest_pick_agrees_with_full(spark, data_dir):
+    from climetric.operators.daily import latest_daily_observations
+
+    for scale in ("sf0.01", "odd"):
+        clean = jobs.clean(spark, f"{data_dir}/{scale}")
+        full = latest_daily_observations(clean).select("city", "date", "loaded_at", "temp_avg", "year")
+        narrow = latest_daily_observations(clean, ["temp_avg", "year"]).select(
+            "city", "date", "loaded_at", "temp_avg", "year")
+        assert full.exceptAll(narrow).count() == 0 and narrow.exceptAll(full).count() == 0
