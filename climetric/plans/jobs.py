@@ -37,22 +37,27 @@ DEFAULT_YEAR = 2024
 
 
 def raw(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's raw observation lines."""
     return tables.read_raw_observations(spark, f"{folder}/raw_observations.parquet")
 
 
 def catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's city catalog."""
     return tables.read_city_catalog(spark, f"{folder}/city_catalog.parquet")
 
 
 def payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's landed API responses."""
     return tables.read_api_payloads(spark, f"{folder}/api_payloads.parquet")
 
 
 def clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw observations kept by validation, typed."""
     return quality.clean_observations(raw(spark, folder))
 
 
 def latest(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """One clean row per city and day, the latest loaded (optionally only some columns)."""
     return daily.latest_daily_observations(clean(spark, folder), columns)
 
 
@@ -86,18 +91,22 @@ def incremental_collect(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pending_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog cities no raw row names yet, with the day range to request."""
     return ingest.pending_cities(catalog(spark, folder), raw(spark, folder))
 
 
 def payload_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed response: usable, day count, incomplete days, malformed arrays, in catalog."""
     return ingest.payload_quality_report(payloads(spark, folder), catalog(spark, folder))
 
 
 def catalog_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog city: collected, raw rows, usable and failed payloads, last fetch time."""
     return ingest.catalog_coverage_report(catalog(spark, folder), raw(spark, folder), payloads(spark, folder))
 
 
 def refetch_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Payload days that disagree with stored clean rows of the same city and date."""
     collected = ingest.collect_daily_observations(payloads(spark, folder), catalog(spark, folder))
     return daily.refetch_revisions(collected, clean(spark, folder))
 
@@ -119,6 +128,7 @@ def clean_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows read, removed by validation and kept."""
     return quality.cleaning_report(raw(spark, folder))
 
 
@@ -130,10 +140,12 @@ def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_rows_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of raw rows removed by validation, per city."""
     return quality.rejected_rows_by_city(raw(spark, folder))
 
 
 def rejections_by_elevation_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw, removed and pressure-failed rows per 500 m elevation band."""
     return quality.rejections_by_elevation_band(raw(spark, folder), catalog(spark, folder))
 
 
@@ -147,38 +159,47 @@ def publish_clean_dataset(spark: SparkSession, folder: str) -> DataFrame:
 # ---- standard analyses ----------------------------------------------------------------------------
 
 def city_avg_temp(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean daily temperature per city and year."""
     return summaries.city_avg_temp(clean(spark, folder))
 
 
 def city_temp_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest maximum and lowest minimum temperature per city, with their latest dates."""
     return summaries.city_temp_extremes(clean(spark, folder))
 
 
 def monthly_precipitation(spark: SparkSession, folder: str) -> DataFrame:
+    """Total precipitation per city, year and month."""
     return summaries.monthly_precipitation(clean(spark, folder))
 
 
 def seasonal_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean temperature and total precipitation per city, year and season."""
     return summaries.seasonal_comparison(clean(spark, folder))
 
 
 def yearly_extreme_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Extreme heat, cold and heavy rain days per city and year."""
     return summaries.yearly_extreme_days(clean(spark, folder))
 
 
 def extreme_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean yearly extreme-day counts per city."""
     return summaries.extreme_weather(clean(spark, folder))
 
 
 def city_humidity(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean relative humidity per city and year."""
     return summaries.city_humidity(clean(spark, folder))
 
 
 def wind_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean, highest and lowest daily maximum wind per city."""
     return summaries.wind_stats(clean(spark, folder))
 
 
 def annual_precipitation(spark: SparkSession, folder: str) -> DataFrame:
+    """Total precipitation per city and year."""
     return summaries.annual_precipitation(clean(spark, folder))
 
 
@@ -188,22 +209,27 @@ def keyed_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def temp_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly mean temperature per city with year-over-year and whole-period changes."""
     return trends.temp_trend(clean(spark, folder))
 
 
 def precipitation_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly precipitation per city with year-over-year and whole-period changes."""
     return trends.precipitation_trend(clean(spark, folder))
 
 
 def annual_extreme_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly extreme-day counts per city in year order."""
     return trends.annual_extreme_trend(clean(spark, folder))
 
 
 def humidity_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly mean humidity per city with year-over-year and whole-period changes."""
     return trends.humidity_trend(clean(spark, folder))
 
 
 def city_month_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The shared monthly aggregate from which the standard results derive."""
     return summaries.city_month_rollup(clean(spark, folder))
 
 
@@ -216,6 +242,7 @@ def run_all_analyses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def end_to_end_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Collect, clean, publish, analyse and store in order; one status row per stage."""
     out = job_dir(spark, "end_to_end_run")
     return pipeline.end_to_end_run(spark, raw(spark, folder), payloads(spark, folder), catalog(spark, folder),
                                    out, f"{out}/published", f"{out}/tables", F.current_timestamp())
@@ -230,23 +257,28 @@ def result_bundle(spark: SparkSession, folder: str) -> DataFrame:
 # ---- views -------------------------------------------------------------------------------------
 
 def city_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities that have yearly mean temperatures, in code point order."""
     return views.city_list(city_avg_temp(spark, folder))
 
 
 def year_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Years that have yearly mean temperatures, ascending."""
     return views.year_list(city_avg_temp(spark, folder))
 
 
 def city_avg_temp_lookup(spark: SparkSession, folder: str, city: str = DEFAULT_CITY) -> DataFrame:
+    """Yearly mean temperatures of one city."""
     return views.by_city(city_avg_temp(spark, folder), city)
 
 
 def monthly_precipitation_lookup(spark: SparkSession, folder: str, city: str = DEFAULT_CITY,
                                  year: int = DEFAULT_YEAR) -> DataFrame:
+    """Monthly precipitation totals of one city in one year."""
     return views.by_city_year(monthly_precipitation(spark, folder), city, year)
 
 
 def seasonal_lookup(spark: SparkSession, folder: str, city: str = DEFAULT_CITY) -> DataFrame:
+    """Seasonal temperature and precipitation rows of one city."""
     return views.by_city(seasonal_comparison(spark, folder), city)
 
 
@@ -264,124 +296,154 @@ def serve_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hottest_cities_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten cities by yearly mean temperature per year, ties sharing a rank."""
     return views.hottest_cities_by_year(city_avg_temp(spark, folder))
 
 
 def wettest_months_top3(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's three wettest months on record, ties sharing a rank."""
     return views.wettest_months_top3(monthly_precipitation(spark, folder))
 
 
 # ---- daily grain ---------------------------------------------------------------------------------
 
 def ingest_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct days and date span per city."""
     return summaries.ingest_summary(clean(spark, folder))
 
 
 def duplicate_days_report(spark: SparkSession, folder: str) -> DataFrame:
+    """City days with several clean rows: copies, distinct versions, load span."""
     return daily.duplicate_days_report(clean(spark, folder))
 
 
 def latest_daily_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """One clean row per city and day, the latest loaded."""
     return latest(spark, folder)
 
 
 def missing_days_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected, observed and missing days per city and year within its span of years."""
     return daily.missing_days_by_year(clean(spark, folder))
 
 
 def late_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Load span per city and rows loaded over thirty days after its first load."""
     return daily.late_loaded_rows(clean(spark, folder))
 
 
 def monthly_climatology(spark: SparkSession, folder: str) -> DataFrame:
+    """Long-term normals per city and calendar month."""
     return summaries.monthly_climatology(clean(spark, folder))
 
 
 def daily_temperature_anomaly(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily mean temperature minus the city's normal for that calendar month."""
     return daily.daily_temperature_anomaly(clean(spark, folder))
 
 
 def heat_wave_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of three or more consecutive extreme heat days per city."""
     return spells.heat_wave_spells(clean(spark, folder))
 
 
 def cold_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of three or more consecutive extreme cold days per city."""
     return spells.cold_spells(clean(spark, folder))
 
 
 def longest_dry_spell(spark: SparkSession, folder: str) -> DataFrame:
+    """Longest run of dry days per city and year."""
     return spells.longest_dry_spell(clean(spark, folder))
 
 
 def frost_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Last spring frost, first autumn frost and frost-free days per city and year."""
     return spells.frost_dates(clean(spark, folder))
 
 
 def growing_degree_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Growing degree days above 10 °C per city and year."""
     return spells.growing_degree_days(latest(spark, folder, ["temp_avg", "year"]))
 
 
 def diurnal_range_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and largest daily temperature range per city and year."""
     return summaries.diurnal_range_by_year(clean(spark, folder))
 
 
 def weather_type_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and share of each weather label per city."""
     return summaries.weather_type_frequency(clean(spark, folder))
 
 
 def rain_intensity_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per city, year and daily precipitation class."""
     return summaries.rain_intensity_days(clean(spark, folder))
 
 
 def rolling_7day_mean_temperature(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-day trailing mean temperature per city and day."""
     return daily.rolling_7day_mean_temperature(latest(spark, folder, ["temp_avg"]))
 
 
 def daily_hottest_city(spark: SparkSession, folder: str) -> DataFrame:
+    """For each date, the city or cities with the highest maximum temperature."""
     return daily.daily_hottest_city(clean(spark, folder))
 
 
 def missing_day_interpolation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day of each city's span, missing days linearly interpolated."""
     return daily.missing_day_interpolation(latest(spark, folder, ["temp_avg"]))
 
 
 def yearly_temp_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Highest maximum and lowest minimum per city and year, with their latest dates."""
     return summaries.yearly_temp_records(clean(spark, folder))
 
 
 def extreme_days_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Extreme heat, cold and heavy rain rows per city and calendar month."""
     return summaries.extreme_days_by_month(clean(spark, folder))
 
 
 def monthly_warming_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Slope in °C per year of each calendar month's mean temperature, per city."""
     return summaries.monthly_warming_trend(clean(spark, folder))
 
 
 def monthly_precipitation_anomaly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly precipitation minus the city's normal for that calendar month."""
     return summaries.monthly_precipitation_anomaly(clean(spark, folder))
 
 
 # ---- sketches, neighbours and models ------------------------------------------------------------------
 
 def approx_temp_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of daily mean temperature per city."""
     return approx.approx_temp_percentiles(clean(spark, folder))
 
 
 def approx_distinct_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct observed days per city and year."""
     return approx.approx_distinct_days(clean(spark, folder))
 
 
 def similar_climate_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's three nearest cities by monthly temperature normals."""
     return similarity.similar_climate_cities(monthly_climatology(spark, folder))
 
 
 def climate_zone_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Six climate zones of cities by monthly temperature normals (k-means)."""
     return similarity.climate_zone_clusters(monthly_climatology(spark, folder))
 
 
 def rain_day_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Rain-day probability and prediction for 2025, learned from 2020-2024."""
     return models.rain_day_classifier(clean(spark, folder))
 
 
 def next_day_temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-day mean temperature forecasts for 2025 days with the actual value."""
     return models.next_day_temperature_forecast(latest(spark, folder, ["temp_avg"]))
