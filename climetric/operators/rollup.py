@@ -41,6 +41,7 @@ def pack_min_latest(value: Column, date: Column) -> Column:
 
 
 def unpack_value(packed: Column) -> Column:
+    """The measure (one decimal) held in a packed extreme."""
     return F.shiftright(packed, _DATE_BITS).cast("double") / 10.0 + 0.0
 
 
@@ -49,10 +50,12 @@ def _date_from_code(code: Column) -> Column:
 
 
 def unpack_max_date(packed: Column) -> Column:
+    """The date held in a packed maximum (null for a row without a date)."""
     return _date_from_code(packed.bitwiseAND(F.lit(_DATE_MASK)))
 
 
 def unpack_min_date(packed: Column) -> Column:
+    """The date held in a packed minimum (null for a row without a date)."""
     return _date_from_code(F.lit(_DATE_MASK) - packed.bitwiseAND(F.lit(_DATE_MASK)))
 
 

@@ -14,6 +14,7 @@ def _text(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of the results that have a reference query (besides the clean rows)."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql") and p.name != "clean_observations.sql")
 

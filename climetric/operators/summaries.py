@@ -48,6 +48,7 @@ def city_month_rollup(clean: DataFrame) -> DataFrame:
 # ---- city and year -------------------------------------------------------------------
 
 def city_avg_temp_from(rollup: DataFrame) -> DataFrame:
+    """Yearly mean temperature per city from a rollup at city-and-year grain or finer."""
     r = merge_rollup(rollup, CITY_YEAR)
     return r.select("city", "year", mean_of_tenths("temp_avg_t", "temp_avg_n").alias("avg_temp"))
 
@@ -58,6 +59,7 @@ def city_avg_temp(clean: DataFrame) -> DataFrame:
 
 
 def city_humidity_from(rollup: DataFrame) -> DataFrame:
+    """Yearly mean humidity per city from a rollup at city-and-year grain or finer."""
     r = merge_rollup(rollup, CITY_YEAR)
     return r.select("city", "year", mean_of_tenths("humidity_t", "humidity_n").alias("avg_humidity"))
 
@@ -68,6 +70,7 @@ def city_humidity(clean: DataFrame) -> DataFrame:
 
 
 def annual_precipitation_from(rollup: DataFrame) -> DataFrame:
+    """Yearly precipitation per city from a rollup at city-and-year grain or finer."""
     r = merge_rollup(rollup, CITY_YEAR)
     return r.select("city", "year", from_tenths("precipitation_t").alias("total_precipitation"))
 
@@ -78,6 +81,7 @@ def annual_precipitation(clean: DataFrame) -> DataFrame:
 
 
 def yearly_extreme_days_from(rollup: DataFrame) -> DataFrame:
+    """Yearly extreme-day counts per city from a rollup at city-and-year grain or finer."""
     r = merge_rollup(rollup, CITY_YEAR)
     return r.select(
         "city", "year",
@@ -93,6 +97,7 @@ def yearly_extreme_days(clean: DataFrame) -> DataFrame:
 
 
 def yearly_temp_records_from(rollup: DataFrame) -> DataFrame:
+    """Yearly dated extremes per city from a rollup at city-and-year grain or finer."""
     r = merge_rollup(rollup, CITY_YEAR)
     return r.select(
         "city", "year",
@@ -111,6 +116,7 @@ def yearly_temp_records(clean: DataFrame) -> DataFrame:
 # ---- city, year and month / season ------------------------------------------------------
 
 def monthly_precipitation_from(rollup: DataFrame) -> DataFrame:
+    """Monthly precipitation per city from a rollup at city, year and month grain."""
     r = merge_rollup(rollup, CITY_YEAR_MONTH)
     return r.select("city", "year", "month", from_tenths("precipitation_t").alias("precipitation"))
 
@@ -121,6 +127,7 @@ def monthly_precipitation(clean: DataFrame) -> DataFrame:
 
 
 def seasonal_comparison_from(rollup: DataFrame) -> DataFrame:
+    """Seasonal mean temperature and precipitation from a monthly rollup."""
     r = merge_rollup(rollup, ["city", "year", season_of_month(F.col("month")).alias("season")])
     return r.select(
         "city", "year", "season",
@@ -137,6 +144,7 @@ def seasonal_comparison(clean: DataFrame) -> DataFrame:
 # ---- city ----------------------------------------------------------------------------
 
 def city_temp_extremes_from(rollup: DataFrame) -> DataFrame:
+    """Dated temperature extremes per city from a rollup at any grain finer than city."""
     r = merge_rollup(rollup, ["city"])
     return r.select(
         "city",
@@ -153,6 +161,7 @@ def city_temp_extremes(clean: DataFrame) -> DataFrame:
 
 
 def wind_stats_from(rollup: DataFrame) -> DataFrame:
+    """Wind statistics per city from a rollup at any grain finer than city."""
     r = merge_rollup(rollup, ["city"])
     return r.select(
         "city",
@@ -187,12 +196,14 @@ def extreme_weather_from(rollup: DataFrame) -> DataFrame:
 
 
 def extreme_weather(clean: DataFrame) -> DataFrame:
+    """Mean yearly extreme-day counts per city over the years it has rows, to one decimal."""
     return extreme_weather_from(measure_rollup(clean, CITY_YEAR))
 
 
 # ---- calendar month over all years ----------------------------------------------------------
 
 def extreme_days_by_month_from(rollup: DataFrame) -> DataFrame:
+    """Extreme-day counts per city and calendar month from a monthly rollup."""
     r = merge_rollup(rollup, ["city", "month"])
     return r.select("city", "month", "rows", "heat_days", "cold_days", "heavy_rain_days")
 
@@ -323,6 +334,7 @@ def monthly_warming_trend_from(rollup: DataFrame) -> DataFrame:
 
 
 def monthly_warming_trend(clean: DataFrame) -> DataFrame:
+    """Per city and calendar month, the °C-per-year slope of the month's mean temperature."""
     return monthly_warming_trend_from(monthly_rollup(clean))
 
 
@@ -339,4 +351,5 @@ def monthly_precipitation_anomaly_from(rollup: DataFrame) -> DataFrame:
 
 
 def monthly_precipitation_anomaly(clean: DataFrame) -> DataFrame:
+    """Each month's precipitation minus the city's normal for that calendar month."""
     return monthly_precipitation_anomaly_from(monthly_rollup(clean))

@@ -39,6 +39,7 @@ def by_city(result: DataFrame, city: str) -> DataFrame:
 
 
 def by_city_year(result: DataFrame, city: str, year: int) -> DataFrame:
+    """Rows of a result for exactly this city text and year."""
     return result.where((F.col("city") == F.lit(city)) & (F.col("year") == F.lit(year)))
 
 
