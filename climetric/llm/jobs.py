@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from climetric.llm.decontamination import find_benchmark_passages
 from climetric.llm.language_id import language_report
+from climetric.llm.ngram_join import join_near_duplicates
 from climetric.llm.packing import packing_report
 from climetric.llm.quality_rules import judge_quality
+from climetric.llm.repeated_passages import repeated_passages_report
 from climetric.llm.secret_scans import secret_report
+from climetric.llm.warc import archive_report
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,11 +28,31 @@ def packing(spark: SparkSession, folder: str) -> DataFrame:
     return packing_report(table(spark, folder, "documents"))
 
 
+def warc_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC archives and read back."""
+    return archive_report(table(spark, folder, "pages"))
+
+
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document."""
     return language_report(table(spark, folder, "documents"))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of near duplicates of every document."""
+    return join_near_duplicates(table(spark, folder, "documents"))
+
+
+def decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in the documents."""
+    return find_benchmark_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages removed from every document because they stand earlier in the corpus."""
+    return repeated_passages_report(table(spark, folder, "documents"))
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return judge_quality(table(spark, folder, "documents"))
