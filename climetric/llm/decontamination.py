@@ -19,9 +19,10 @@ from climetric.llm.hashing import RollingHash
 from climetric.session import job_dir
 
 TERMS = 8192  # columns of the TF-IDF matrix; words share them by hash
-RANK = 48
-PASSAGE = 32  # words
-STRIDE = 8
+RANK = 64
+COMMON = 16  # strongest directions, of function words and languages, which all passages share
+PASSAGE = 24  # words
+STRIDE = 6
 BLOCK = 1 << 16  # words taken at once
 SLICE = 512  # rows of the sketch summed together
 
@@ -116,7 +117,8 @@ def _gram(terms: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarra
 
 
 def latent_space(terms: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Weight of each term, and its vector in the space of the ``RANK`` strongest directions.
+    """Weight of each term, and its vector in the space of the ``RANK`` strongest
+    directions but for the ``COMMON`` first.
 
     Randomised SVD with one power step: two passes over all passages, of which a fixed-size sketch
     leaves each task. Directions are scaled to equal strength, so frequent words do not rule.
@@ -126,6 +128,7 @@ def latent_space(terms: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     basis = np.linalg.qr(_gram(terms, weights, start))[0].astype(np.float32)
     strength, turn = np.linalg.eigh(basis.T.astype(np.float64) @ _gram(terms, weights, basis))
     usable = strength > max(strength.max(), 1e-12) * 1e-6
+    usable[max(1, RANK - COMMON):] = False
     vectors = basis @ (turn[:, usable] / np.sqrt(strength[usable]))
     return weights, (vectors * weights[:, None]).astype(np.float32)
 
@@ -167,6 +170,10 @@ FOUND = "doc_id long, item_id long, first_word long, cosine double, common_share
 
 
 def _search(items: _Items, vectors: np.ndarray, min_cosine: float, min_common: float, min_answer: float):
+    rare = np.zeros((len(items.ids), TERMS), bool)
+    for k, answer in enumerate(items.answers):
+        rare[k, answer] = True
+
     def matches(terms: np.ndarray) -> dict[int, tuple[int, float, float]]:
         best: dict[int, tuple[int, float, float]] = {}
         for begin in range(0, max(1, len(terms) - PASSAGE + STRIDE), BLOCK):
@@ -176,15 +183,19 @@ def _search(items: _Items, vectors: np.ndarray, min_cosine: float, min_common: f
             latent = sums[np.minimum(starts + PASSAGE, len(part))] - sums[starts]
             latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
             cosine = latent @ items.latent.T
-            for at, k in zip(*np.nonzero(cosine >= min_cosine)):
-                item, first = items.owner[k], begin + int(starts[at])
-                words = items.terms[item]
+            window, piece = np.nonzero(cosine >= min_cosine)
+            closeness = cosine[window, piece]
+            for k in np.argsort(-closeness, kind="stable").tolist():  # an item's closest passage that passes is reported
+                item, first = items.owner[piece[k]], begin + int(starts[window[k]])
+                if item in best:
+                    continue
+                words, answer = items.terms[item], items.answers[item]
                 near = terms[max(0, first - len(words)):first + PASSAGE + len(words)]
-                if np.isin(items.answers[item], near).mean() < min_answer:
+                if rare[item][near].sum() < min_answer * len(answer) or np.isin(answer, near).mean() < min_answer:
                     continue
                 share = common_subsequence(words, near) / len(words)
-                if share >= min_common and share > best.get(item, (0, 0, 0))[2]:
-                    best[item] = (first, float(cosine[at, k]), share)
+                if share >= min_common:
+                    best[item] = (first, float(closeness[k]), share)
         return best
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +208,7 @@ def _search(items: _Items, vectors: np.ndarray, min_cosine: float, min_common: f
     return search
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.45, min_common: float = 0.6,
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.75, min_common: float = 0.6,
                             min_answer: float = 0.5, items_at_once: int = 5000) -> DataFrame:
     """Documents that hold a benchmark item or a close paraphrase of it.
 

@@ -8,6 +8,7 @@ from climetric.llm.decontamination import find_benchmark_passages
 from climetric.llm.language_id import language_report
 from climetric.llm.ngram_join import join_near_duplicates
 from climetric.llm.packing import packing_report
+from climetric.llm.pii_surrogates import replace_personal_data
 from climetric.llm.quality_rules import judge_quality
 from climetric.llm.repeated_passages import repeated_passages_report
 from climetric.llm.secret_scans import secret_report
@@ -18,6 +19,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def pii_surrogates(spark: SparkSession, folder: str, key: str = "change this key") -> DataFrame:
+    """All documents with personal data replaced; set a secret ``key`` of your own."""
+    return replace_personal_data(table(spark, folder, "documents").select("doc_id", "text"), key)
+
+
 def secret_scans(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document."""
     return secret_report(table(spark, folder, "documents"))

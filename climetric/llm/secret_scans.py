@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climetric.llm.text import let
+from climetric.llm.text import let, replace_spans, spans
 
 # kind -> pattern and the least length of its (first) group, in the order in which ties are listed
 PATTERNS = {
@@ -23,31 +23,9 @@ PATTERNS = {
 }
 RANDOM = "random"
 CANDIDATE = r"((?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,})"
-SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 CODES = 128  # candidates are ASCII
 
 
-def _spans(text: Column, kind: str, pattern: str, least: int) -> Column:
-    """Matches as structs of start, rank, end, kind and value, in code points, end exclusive."""
-    rank = list(PATTERNS).index(kind) if kind in PATTERNS else len(PATTERNS)
-    # what lies between the matches gives their positions
-    pairs = F.arrays_zip(F.transform(F.split(text, pattern), F.length).alias("gap"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
-                         F.regexp_extract_all(text, F.lit(pattern), F.lit(1)).alias("value"))
-    none = F.from_json(F.lit("[]"), SPANS)
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
-
-    def step(acc: Column, p: Column) -> Column:
-        begin = acc["at"] + p["gap"]
-        end = begin + F.coalesce(F.length(p["match"]), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
-                        p["value"].alias("value"))
-        return F.struct(end.alias("at"), F.when(F.length(p["value"]) >= least, F.array_append(acc["found"], span))
-                        .otherwise(acc["found"]).alias("found"))
-
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, step, lambda a: a["found"])).otherwise(none)
-
-
 def random_strings(spark, n: int) -> DataFrame:
     """``n`` random strings as secrets are written: hexadecimal, base64 and upper-case codes."""
     seed = F.sha2(F.concat(F.lit("random string "), F.col("id").cast("string")), 256)
@@ -111,8 +89,8 @@ def find_secrets(docs: DataFrame, ratio: list[float], min_mean_ratio: float = 1.
         total = F.aggregate(_pairs(span["value"]), F.lit(0.0), lambda a, p: a + F.get(table, p))
         return total >= min_mean_ratio * (F.length(span["value"]) - 1)
 
-    base = F.concat(*[_spans(text, kind, *rule) for kind, rule in PATTERNS.items()])
-    candidates = _spans(text, RANDOM, CANDIDATE, 1)
+    base = F.concat(*[spans(text, rank, kind, *rule) for rank, (kind, rule) in enumerate(PATTERNS.items())])
+    candidates = spans(text, len(PATTERNS), RANDOM, CANDIDATE)
     clear = lambda c, known: ~F.exists(known, lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))
     return docs.withColumn("secrets", let(base, lambda known: F.array_sort(F.concat(
         known, F.filter(candidates, lambda c: clear(c, known) & is_random(c))))))
@@ -121,17 +99,7 @@ def find_secrets(docs: DataFrame, ratio: list[float], min_mean_ratio: float = 1.
 def redact_secrets(found: DataFrame, mark: str = "[secret]") -> DataFrame:
     """The rows of ``find_secrets`` with each secret in ``text`` replaced by ``mark``; overlapping
     spans give one mark. Texts without secrets, null ones included, stay as they are."""
-    text = F.col("text")
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-
-    def step(acc: Column, s: Column) -> Column:
-        apart = F.concat(acc["out"], text.substr(acc["at"] + 1, s["start"] - acc["at"]), F.lit(mark))
-        return F.struct(F.when(s["start"] >= acc["at"], apart).otherwise(acc["out"]).alias("out"),
-                        F.greatest(acc["at"], s["end"]).alias("at"))
-
-    cut = F.aggregate("secrets", start, step,
-                      lambda acc: F.concat(acc["out"], text.substr(acc["at"] + 1, F.length(text))))
-    return found.withColumn("text", F.when(F.size("secrets") > 0, cut).otherwise(text))
+    return found.withColumn("text", replace_spans(F.col("text"), F.col("secrets"), lambda s: F.lit(mark)))
 
 
 def secret_report(docs: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SPANS = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
@@ -15,3 +17,44 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     that would compute it again for each element. Binding it as a lambda variable avoids that.
     """
     return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def spans(text: Column, rank: int, kind: str, pattern: str, least: int = 1) -> Column:
+    """All matches of a pattern as structs of start, rank, end, kind and value.
+
+    Places are in code points, ends exclusive. The value is the pattern's first group; matches in
+    which it is shorter than ``least`` are left out. Sorting spans orders them by start, then rank.
+    """
+    # what lies between the matches gives their positions
+    pairs = F.arrays_zip(F.transform(F.split(text, pattern), F.length).alias("gap"),
+                         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
+                         F.regexp_extract_all(text, F.lit(pattern), F.lit(1)).alias("value"))
+    none = F.from_json(F.lit("[]"), SPANS)
+    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
+
+    def step(acc: Column, p: Column) -> Column:
+        begin = acc["at"] + p["gap"]
+        end = begin + F.coalesce(F.length(p["match"]), F.lit(0))
+        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"),
+                        p["value"].alias("value"))
+        return F.struct(end.alias("at"), F.when(F.length(p["value"]) >= least, F.array_append(acc["found"], span))
+                        .otherwise(acc["found"]).alias("found"))
+
+    return F.when(text.rlike(pattern), F.aggregate(pairs, start, step, lambda a: a["found"])).otherwise(none)
+
+
+def replace_spans(text: Column, found: Column, value: Callable[[Column], Column]) -> Column:
+    """``text`` with ``value(span)`` in place of each of its sorted spans.
+
+    Of overlapping spans the first is replaced, and the rest of the others is dropped.
+    """
+    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+
+    def step(acc: Column, s: Column) -> Column:
+        apart = F.concat(acc["out"], text.substr(acc["at"] + 1, s["start"] - acc["at"]), value(s))
+        return F.struct(F.when(s["start"] >= acc["at"], apart).otherwise(acc["out"]).alias("out"),
+                        F.greatest(acc["at"], s["end"]).alias("at"))
+
+    cut = F.aggregate(found, start, step,
+                      lambda acc: F.concat(acc["out"], text.substr(acc["at"] + 1, F.length(text))))
+    return F.when(F.size(found) > 0, cut).otherwise(text)
