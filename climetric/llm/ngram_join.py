@@ -89,7 +89,7 @@ def _buckets(texts: DataFrame, folder: str, levels: int, most: int) -> DataFrame
         if waiting.isEmpty():
             break
     return (spark.read.schema("doc_id long, run int, path array<long>, bucket long, size long, settled boolean")
-            .parquet(*[f"{folder}/level={k}" for k in range(level + 1)]).where("settled")
+            .parquet(folder).where("settled")
             .select("doc_id", "run", "bucket", "size"))
 
 
