@@ -7,14 +7,12 @@ partitioned or in which order partial aggregates are merged.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact decimal type used to recognise number text: it accepts plain and exponent notation with
-# white space around, and rejects words, nan, inf, hex and type suffixes that a double cast would take.
-DECIMAL_TYPE = "decimal(38,10)"
+# Number text: plain or exponent notation with white space around. Words, nan, inf, hex and type
+# suffixes, some of which a double cast would take, are none.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def _col(c: str | Column) -> Column:
@@ -22,31 +20,27 @@ def _col(c: str | Column) -> Column:
 
 
 def decimal_number(text: str | Column) -> Column:
-    """Text as an exact decimal when it is a finite decimal number, else null."""
-    return _col(text).try_cast(DECIMAL_TYPE)
+    """Text as a double when it is a finite decimal number of any size, else null."""
+    t = _col(text)
+    value = F.when(t.rlike(NUMBER), t.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def decimal_in_range(text: str | Column, lo: float | None, hi: float | None) -> Column:
-    """True when text is a number within the inclusive bounds; null when it is not a number.
-
-    A two-sided range is tested as ``|d - mid| <= half`` so the text is parsed once.
-    """
+    """True when text is a number within the inclusive bounds; null when it is not a number."""
     d = decimal_number(text)
     if lo is not None and hi is not None:
-        mid = (Decimal(str(lo)) + Decimal(str(hi))) / 2
-        half = (Decimal(str(hi)) - Decimal(str(lo))) / 2
-        return F.abs(d - F.lit(mid)) <= F.lit(half)
+        return d.between(float(lo), float(hi))
     if lo is not None:
-        return d >= F.lit(Decimal(str(lo)))
+        return d >= F.lit(float(lo))
     if hi is not None:
-        return d <= F.lit(Decimal(str(hi)))
+        return d <= F.lit(float(hi))
     return d.isNotNull()
 
 
 def lenient_number(text: str | Column) -> Column:
     """Parse text as a finite double; anything else (null, blank, words, nan, inf) gives null."""
-    t = _col(text)
-    return F.when(decimal_number(t).isNotNull(), t.try_cast("double"))
+    return decimal_number(text)
 
 
 def text_problem(text: str | Column) -> Column:
@@ -78,7 +72,7 @@ def strict_int(text: str | Column, name: str) -> Column:
 def strict_date(text: str | Column, name: str) -> Column:
     """Parse YYYY-MM-DD text to a date; null stays null, anything else fails the job."""
     t = _col(text)
-    v = t.try_cast("date")
+    v = F.when(t.rlike(r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}\s*$"), t.try_cast("date"))
     return F.when(t.isNull(), F.lit(None).cast("date")).when(v.isNotNull(), v).otherwise(
         F.raise_error(F.concat(F.lit(f"{name} is not a date: "), t)).cast("date")
     )

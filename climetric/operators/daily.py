@@ -93,14 +93,15 @@ def missing_days_by_year(clean: DataFrame) -> DataFrame:
 def late_loaded_rows(clean: DataFrame, late_after_hours: int = 720) -> DataFrame:
     """Per city: first and last load time and the rows loaded over 30 days after the first.
 
-    The per-city load span is a small aggregate joined back to the rows (two scans); adaptive
-    execution broadcasts it or splits a hot city's partition.
+    Rows are counted per city and load time first, so one scan is enough and a city that holds many
+    rows has no more to compare than its loads.
     """
-    span = clean.groupBy("city").agg(F.min("loaded_at").alias("first_loaded_at"),
-                                     F.max("loaded_at").alias("last_loaded_at"))
+    loads = clean.groupBy("city", "loaded_at").agg(F.count(F.lit(1)).alias("_rows"))
+    first = F.min("loaded_at").over(Window.partitionBy("city"))
     late = F.col("loaded_at") > F.col("first_loaded_at") + F.expr(f"INTERVAL {late_after_hours} HOURS")
-    return clean.select("city", "loaded_at").join(span, "city") \
-        .groupBy("city", "first_loaded_at", "last_loaded_at").agg(F.count_if(late).alias("late_rows"))
+    return loads.withColumn("first_loaded_at", first).groupBy("city", "first_loaded_at").agg(
+        F.max("loaded_at").alias("last_loaded_at"),
+        F.sum(F.when(late, F.col("_rows")).otherwise(0)).alias("late_rows"))
 
 
 def _daily_mean(clean: DataFrame) -> DataFrame:

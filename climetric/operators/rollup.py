@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from climetric.functions.numbers import tenths
 from climetric.schemas import COLD_THRESHOLD, HEAT_THRESHOLD, HEAVY_RAIN_THRESHOLD
 
-_DATE_BITS = 21
+_DATE_BITS = 22
 _DATE_MASK = (1 << _DATE_BITS) - 1
-_DATE_OFFSET = 1 << 20  # day numbers from about year 0 to 4840 pack into 21 bits
+_DATE_OFFSET = 1 << 20  # day numbers from about year -900 to 10580 pack into 22 bits
 
 
 def _day_code(date: Column) -> Column:

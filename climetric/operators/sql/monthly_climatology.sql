@@ -3,7 +3,7 @@ WITH m AS (
   SELECT city, month,
          SUM(CAST(round(temp_avg * 10) AS BIGINT)) AS t, COUNT(temp_avg) AS tn,
          SUM(CAST(round(humidity * 10) AS BIGINT)) AS h, COUNT(humidity) AS hn,
-         SUM(CAST(round(precipitation * 10) AS BIGINT)) AS p, COUNT(DISTINCT year) + MAX(CASE WHEN year IS NULL THEN 1 ELSE 0 END) AS y
+         SUM(CAST(round(precipitation * 10) AS BIGINT)) AS p, COUNT(DISTINCT year) AS y
   FROM clean GROUP BY city, month
 )
 SELECT city, month,

@@ -178,7 +178,7 @@ def wind_stats(clean: DataFrame) -> DataFrame:
 
 def extreme_weather_from(rollup: DataFrame) -> DataFrame:
     """Mean yearly extreme-day counts per city over the years it has rows, to one decimal."""
-    per_year = merge_rollup(rollup, CITY_YEAR)
+    per_year = merge_rollup(rollup.where(F.col("year").isNotNull()), CITY_YEAR)  # a missing year is no year
     per_city = per_year.groupBy("city").agg(
         F.count(F.lit(1)).alias("years"),
         *[F.sum(c).alias(c) for c in ("heat_days", "cold_days", "heavy_rain_days")],
@@ -216,7 +216,7 @@ def extreme_days_by_month(clean: DataFrame) -> DataFrame:
 def monthly_climatology_from(rollup: DataFrame) -> DataFrame:
     """Normals per city and calendar month; ``rollup`` must be at city, year and month grain."""
     per_month = rollup.groupBy("city", "month").agg(
-        F.count(F.lit(1)).alias("years"),
+        F.count("year").alias("years"),  # a missing year is no year
         F.sum("temp_avg_t").alias("temp_avg_t"), F.sum("temp_avg_n").alias("temp_avg_n"),
         F.sum("humidity_t").alias("humidity_t"), F.sum("humidity_n").alias("humidity_n"),
         F.sum("precipitation_t").alias("precipitation_t"),
@@ -342,7 +342,7 @@ def monthly_precipitation_anomaly_from(rollup: DataFrame) -> DataFrame:
     """Each month's precipitation total minus the city's mean total for that calendar month over its
     years; ``rollup`` must be at city, year and month grain. Not rounded."""
     normal = rollup.groupBy("city", "month").agg(
-        (F.sum("precipitation_t").cast("double") / (F.count(F.lit(1)) * 10)).alias("normal_precipitation"))
+        (F.sum("precipitation_t").cast("double") / F.nullif(F.count("year") * 10, F.lit(0))).alias("normal_precipitation"))
     total = from_tenths("precipitation_t")
     return rollup.select("city", "year", "month", total.alias("precipitation")).join(
         normal, ["city", "month"]).select(
