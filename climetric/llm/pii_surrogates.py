@@ -129,7 +129,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     Adds n_entities, the number of places replaced.
     """
     folder = job_dir(docs.sparkSession, "surrogates")
-    found = docs.withColumn("_found", personal_spans(F.coalesce("text", F.lit(""))))
+    # searched once: all that follows reads the places from this narrow table
+    docs.select("doc_id", personal_spans(F.coalesce("text", F.lit(""))).alias("_found")).write.parquet(f"{folder}/places")
+    found = docs.sparkSession.read.parquet(f"{folder}/places")
     places = found.select("doc_id", F.explode("_found").alias("s")).select("doc_id", "s.kind", "s.value")
     assigned = assign_surrogates(places, key, folder)
     # at most one entry for each entity of a document
@@ -137,5 +139,5 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         F.struct(F.concat_ws(":", "kind", "value"), "surrogate"))).alias("_surrogates"))
     text = replace_spans(F.col("text"), F.col("_found"), lambda s: F.coalesce(
         F.element_at("_surrogates", F.concat_ws(":", s["kind"], s["value"])), F.lit("")))
-    return (found.join(maps, "doc_id", "left").withColumn("text", text)
+    return (docs.join(found.join(maps, "doc_id", "left"), "doc_id", "left").withColumn("text", text)
             .withColumn("n_entities", F.size("_found").cast("long")).select(*docs.columns, "n_entities"))
