@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climetric.llm.text import replace_spans, spans
+from climetric.llm.text import SPANS, replace_spans, spans
 from climetric.session import job_dir
 
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|госпожа"
@@ -20,12 +20,14 @@ WORD = r"\p{Lu}\p{Ll}{1,24}+"
 PATTERNS = {
     "email": r"(?<![\w.+-])([\w.+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)",
     "phone": r"(\+[0-9]{1,3} ?\(?[0-9]{2,4}\)?[ -]?[0-9]{3,4}[ -]?[0-9]{3,4}(?![0-9]))",
-    "ip": r"(?<![0-9.])((?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\.?[0-9])",
-    "card": r"(?<![0-9+])([0-9]{13,19})(?![0-9])",
+    "ip": r"(?=[0-9])(?<![0-9.])((?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\.?[0-9])",
+    "card": r"(?=[0-9])(?<![0-9+])([0-9]{13,19})(?![0-9])",
     "female_name": rf"(?=\p{{Lu}})(?<=\b(?:{FEMALE})\.? )({WORD})(?= {WORD})",
     "male_name": rf"(?=\p{{Lu}})(?<=\b(?:{MALE})\.? )({WORD})(?= {WORD})",
     "last_name": rf"(?=\p{{Lu}})((?<=\b(?:{FEMALE}|{MALE})\.? ){WORD}(?! {WORD})|(?<=\b(?:{FEMALE}|{MALE})\.? {WORD} ){WORD})",
 }
+# a title before a capital, without which a text has no name to look for
+TITLED = rf"(?=[MFSHГг])(?:{FEMALE}|{MALE})\.? \p{{Lu}}"
 # syllables by script, and the endings of first names by gender
 SYLLABLES = {
     "latin": ("ba", "de", "fi", "go", "ku", "la", "me", "ni", "po", "ru", "sa", "te", "vi", "wo", "ya", "ze"),
@@ -37,7 +39,11 @@ ENDINGS = {"female_name": {"latin": "na", "cyrillic": "на"}, "male_name": {"la
 
 def personal_spans(text: Column) -> Column:
     """Sorted spans of all personal data in a text."""
-    return F.array_sort(F.concat(*[spans(text, rank, *rule) for rank, rule in enumerate(PATTERNS.items())]))
+    found = {kind: spans(text, rank, kind, pattern) for rank, (kind, pattern) in enumerate(PATTERNS.items())}
+    names = F.concat(*[found.pop(kind) for kind in ENDINGS])
+    email, none = found.pop("email"), F.from_json(F.lit("[]"), SPANS)
+    return F.array_sort(F.concat(F.when(F.contains(text, F.lit("@")), email).otherwise(none), *found.values(),
+                                 F.when(text.rlike(TITLED), names).otherwise(none)))
 
 
 def _characters(value: Column, seed: Column) -> Column:
