@@ -89,14 +89,14 @@ def inverse_frequencies(terms: DataFrame) -> np.ndarray:
 def _gram(terms: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """Product of the TF-IDF matrix, its transpose and ``basis``, summed over all passages."""
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, weighted = np.zeros_like(basis), basis * weights[:, None]
+        total, weighted = np.zeros(basis.T.shape), np.ascontiguousarray((basis * weights[:, None]).T)
         for words, starts in _passages(batches):
-            latent = np.add.reduceat(weighted[words], starts, axis=0)
-            order = np.argsort(words, kind="stable")
-            passage = np.searchsorted(starts, order, "right") - 1
-            edges = np.flatnonzero(np.diff(words[order], prepend=-1))
-            total[words[order][edges]] += np.add.reduceat(latent[passage], edges, axis=0)
-        total *= weights[:, None]
+            words = words.astype(np.int64)
+            passage = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(words)))
+            for direction, out in zip(weighted, total):  # the terms of one direction fit the processor's cache
+                latent = np.add.reduceat(direction.take(words), starts)
+                out += np.bincount(words, latent.take(passage), TERMS)
+        total = (total.T * weights[:, None]).astype(np.float32)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(0, TERMS, SLICE)), pa.array([total[k:k + SLICE].tobytes() for k in range(0, TERMS, SLICE)])],
             ["slice", "part"])
