@@ -23,6 +23,11 @@ def _season_terms(date: Column) -> list[Column]:
     return [F.sin(angle), F.cos(angle)]
 
 
+def _month_terms(date: Column) -> list[Column]:
+    angle = F.month(date) * (2.0 * math.pi / 12)
+    return [F.sin(angle), F.cos(angle)]
+
+
 # ---- rain days ---------------------------------------------------------------------------------
 
 RAIN_FEATURES = ["temp_avg", "temp_max", "temp_min", "humidity", "pressure", "wind_speed", "_range",
@@ -38,7 +43,7 @@ def _rain_frame(clean: DataFrame) -> DataFrame:
         "humidity", "pressure",
         F.coalesce(F.col("wind_speed"), F.lit(0.0)).alias("wind_speed"),
         (t_max - t_min).alias("_range"),
-        *[F.coalesce(c, F.lit(0.0)).alias(n) for c, n in zip(_season_terms(F.col("date")), ["_sin", "_cos"])],
+        *[F.coalesce(c, F.lit(0.0)).alias(n) for c, n in zip(_month_terms(F.col("date")), ["_sin", "_cos"])],
         (F.col("precipitation") > 0).cast("double").alias("label"),
     )
 
@@ -77,15 +82,15 @@ def _majority(df: DataFrame, priors: tuple[DataFrame, Column, Column]) -> DataFr
     return _with_priors(df, priors).withColumn("rain_probability", F.col("_city_rate"))
 
 
-def rain_day_classifier(clean: DataFrame, train_until: int = 2024, predict_year: int = 2025) -> DataFrame:
+def rain_day_classifier(clean: DataFrame, train_from: int = 2020, train_until: int = 2024, predict_year: int = 2025) -> DataFrame:
     """Probability and prediction of precipitation for each clean row of ``predict_year``.
 
-    Trained on rows up to ``train_until`` from every measure except precipitation and the
+    Trained on rows of ``train_from`` to ``train_until`` from every measure except precipitation and the
     weather label. The model is used only if it beats the city-majority rule on the last
     training year when trained on the years before it.
     """
     rows = _rain_frame(clean)
-    train = rows.where(F.year("date") <= train_until).checkpoint()
+    train = rows.where(F.year("date").between(train_from, train_until)).checkpoint()
     target = rows.where(F.year("date") == predict_year)
 
     fit_part = train.where(F.year("date") < train_until)

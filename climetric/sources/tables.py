@@ -25,22 +25,21 @@ def read_api_payloads(spark: SparkSession, path: str) -> DataFrame:
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """A raw observation CSV read by header name with every value as text.
 
-    Fields are taken by name, so column order in the file does not matter; a
-    missing file reads as no rows, which is how a first incremental load starts.
+    Fields are taken by name, so column order in the file does not matter, and a field the file
+    lacks is null; a missing file reads as no rows, which is how a first incremental load starts.
     """
     from pyspark.sql import functions as F
     from pyspark.sql import types as T
 
-    text = T.StructType([T.StructField(c, T.StringType()) for c in OBSERVATION_COLUMNS])
     try:
-        df = spark.read.option("header", True).option("encoding", "UTF-8").schema(text).option(
-            "enforceSchema", False).csv(path)
+        df = spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
     except Exception as exc:
         # The path is resolved when the reader is created; only a missing file is tolerated.
         if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
             raise
-        df = spark.createDataFrame([], text)
-    return df.select(*OBSERVATION_COLUMNS, F.lit(None).cast("timestamp").alias("loaded_at"))
+        df = spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in OBSERVATION_COLUMNS]))
+    fields = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in OBSERVATION_COLUMNS]
+    return df.select(*fields, F.lit(None).cast("timestamp").alias("loaded_at"))
 
 
 # Default catalog: ten Chinese cities with their coordinates (degrees). Elevation is not recorded.

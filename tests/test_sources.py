@@ -29,6 +29,13 @@ def test_missing_raw_csv_is_empty(spark):
     assert tables.read_raw_csv(spark, f"{job_dir(spark, 'csv-test')}/nothing.csv").count() == 0
 
 
+def test_raw_csv_fields_are_taken_by_name(spark):
+    path = f"{job_dir(spark, 'csv-test')}/reordered"
+    spark.createDataFrame([("21.5", "A", "2024-05-01")], "temp_avg string, city string, date string").write.csv(path, header=True)
+    row = tables.read_raw_csv(spark, path).first()
+    assert (row["city"], row["date"], row["temp_avg"], row["humidity"]) == ("A", "2024-05-01", "21.5", None)
+
+
 def test_first_readable_prefers_the_first_existing(spark):
     base = job_dir(spark, "pick-test")
     spark.range(3).write.parquet(f"{base}/local")
