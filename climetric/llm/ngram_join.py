@@ -195,14 +195,15 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
         before, step = state, step + 1
 
 
-def join_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = 0.95,
+def join_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = 0.999,
                          max_bucket: int = 500) -> DataFrame:
     """Classes of texts whose five-word shingles overlap by a Jaccard similarity of ``similarity``.
 
     Args:
         docs: ``doc_id, text``, ids unique; other columns are ignored. A null or blank text is a
             class of its own.
-        recall: least expected share of the similar pairs that are found.
+        recall: least expected share of the similar pairs that are found, also of those just similar
+            enough that meet in buckets split down to the last level.
         max_bucket: texts compared at once by brute force.
 
     Returns:
