@@ -1,9 +1,9 @@
 """Benchmark decontamination by latent semantic retrieval.
 
-A distributed randomised SVD of the corpus's TF-IDF passages gives a small latent space. Passages of
-every document whose latent vector is close to that of a benchmark passage are candidates; a longest
-common subsequence with the benchmark item and a check of its answer then tell copies and close
-paraphrases from mere likeness.
+A distributed randomised SVD of the corpus's TF-IDF passages gives a small latent space. Wherever
+enough of a benchmark item's key words stand together, the passage of the item's length whose latent
+vector is closest to the item's is a candidate; a longest common subsequence with the item and a check
+of its answer then tell copies and close paraphrases from mere likeness.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ TERMS = 8192  # columns of the TF-IDF matrix; words share them by hash
 RANK = 64
 COMMON = 16  # strongest directions, of function words and languages, which all passages share
 PASSAGE = 24  # words
-STRIDE = 6
 BLOCK = 1 << 16  # words taken at once
 SLICE = 512  # rows of the sketch summed together
 
@@ -147,55 +146,83 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
 
 
 class _Items:
-    """Benchmark items ready for the search."""
+    """Benchmark items ready for the search.
 
-    def __init__(self, rows: list, weights: np.ndarray, vectors: np.ndarray):
+    ``needed`` of an item's key words must stand near each other wherever enough of the item does, so
+    the places with that many are all that need a closer look.
+    """
+
+    def __init__(self, rows: list, weights: np.ndarray, vectors: np.ndarray, min_common: float, min_answer: float):
         hasher = RollingHash()
         self.ids = [r["item_id"] for r in rows]
         self.terms = [_terms(hasher, r["text"]) for r in rows]
-        self.answers = []
-        latent, self.owner = [], []
-        for k, (row, terms) in enumerate(zip(rows, self.terms)):
-            answer = np.unique(_terms(hasher, row["answer"]) if row["answer"] else terms)
-            # without an answer of its own, the item's rarest words stand for it
-            self.answers.append(answer if row["answer"] else answer[np.argsort(-weights[answer], kind="stable")][:-(-len(answer) // 3)])
-            for first in range(0, max(1, len(terms) - PASSAGE // 2), PASSAGE // 2) if len(terms) else ():
-                latent.append(vectors[terms[first:first + PASSAGE]].sum(axis=0))
-                self.owner.append(k)
-        latent = np.array(latent, np.float32).reshape(-1, vectors.shape[1])
-        self.latent = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        self.answers, self.latent, needed, keys = [], [], [], []
+        for row, terms in zip(rows, self.terms):
+            answer, rarest = np.unique(_terms(hasher, row["answer"])), np.unique(terms)
+            own = len(answer) > 0
+            if not own:  # the item's rarest words stand for it
+                answer = rarest[np.argsort(-weights[rarest], kind="stable")][:-(-len(rarest) // 3)]
+            self.answers.append(answer)
+            if own or not min_answer:  # an answer can be a frequent word; so many of the item's words can be missing
+                missing = int(len(terms) * (1 - min_common) + 1e-9)
+                key = np.unique(terms[np.argsort(-weights[terms], kind="stable")][:missing + -(-len(terms) // 5)])
+                needed.append(max(1, int(np.isin(terms, key).sum()) - missing))
+            else:
+                key = answer
+                needed.append(max(1, int(np.ceil(min_answer * len(answer) - 1e-9))))
+            keys.append(key)
+            latent = vectors[terms].sum(axis=0)
+            self.latent.append(latent / max(np.linalg.norm(latent), 1e-9))
+        self.needed, self.length = np.array(needed, np.int64), np.array([len(t) for t in self.terms], np.int64)
+        owner, key = np.repeat(np.arange(len(keys)), [len(k) for k in keys]), np.concatenate([np.zeros(0, np.uint16), *keys])
+        self.by_key = owner[np.argsort(key, kind="stable")]  # items of each key word, one word after the other
+        self.count = np.bincount(key, minlength=TERMS)
+        self.start = np.cumsum(self.count) - self.count
+
+    def places(self, terms: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Item, and first and last of its needed key words, wherever these stand within three times its length."""
+        at = np.flatnonzero(self.count[terms])
+        times = self.count[terms[at]]
+        each = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        item = self.by_key[np.repeat(self.start[terms[at]], times) + each]
+        order = np.argsort(item, kind="stable")
+        item, at = item[order], np.repeat(at, times)[order]
+        last = np.arange(len(item)) + self.needed[item] - 1
+        first = np.flatnonzero(last < len(item))
+        last = last[first]
+        near = (item[first] == item[last]) & (at[last] - at[first] < 3 * self.length[item[first]])
+        return zip(item[first[near]].tolist(), at[first[near]].tolist(), at[last[near]].tolist())
 
 
 FOUND = "doc_id long, item_id long, first_word long, cosine double, common_share double"
 
 
 def _search(items: _Items, vectors: np.ndarray, min_cosine: float, min_common: float, min_answer: float):
-    rare = np.zeros((len(items.ids), TERMS), bool)
-    for k, answer in enumerate(items.answers):
-        rare[k, answer] = True
+    reach = 3 * int(items.length.max(initial=0))
 
     def matches(terms: np.ndarray) -> dict[int, tuple[int, float, float]]:
         best: dict[int, tuple[int, float, float]] = {}
-        for begin in range(0, max(1, len(terms) - PASSAGE + STRIDE), BLOCK):
-            part = terms[begin:begin + BLOCK + PASSAGE]
-            sums = np.concatenate([np.zeros((1, vectors.shape[1]), np.float32), vectors[part].cumsum(axis=0, dtype=np.float32)])
-            starts = np.arange(0, max(1, min(BLOCK, len(part) - PASSAGE + STRIDE)), STRIDE)
-            latent = sums[np.minimum(starts + PASSAGE, len(part))] - sums[starts]
-            latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-            cosine = latent @ items.latent.T
-            window, piece = np.nonzero(cosine >= min_cosine)
-            closeness = cosine[window, piece]
-            for k in np.argsort(-closeness, kind="stable").tolist():  # an item's closest passage that passes is reported
-                item, first = items.owner[piece[k]], begin + int(starts[window[k]])
-                if item in best:
+        seen = set()
+        for begin in range(0, len(terms), BLOCK):
+            for item, low, high in items.places(terms[begin:begin + BLOCK + reach]):
+                words, answer, n = items.terms[item], items.answers[item], len(items.terms[item])
+                # of all passages of the item's length around its key words, the closest one
+                start, stop = max(0, begin + high - 2 * n + 1), begin + low + n + 1
+                sums = np.concatenate([np.zeros((1, vectors.shape[1])), vectors[terms[start:stop + n]].cumsum(axis=0, dtype=np.float64)])
+                first = np.arange(min(stop - start, len(sums) - 1))
+                latent = sums[np.minimum(first + n, len(sums) - 1)] - sums[first]
+                cosine = latent @ items.latent[item] / np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
+                k = int(cosine.argmax())
+                first, closeness = start + k, float(cosine[k])
+                if (item, first) in seen or closeness < min_cosine or item in best and closeness <= best[item][1]:
                     continue
-                words, answer = items.terms[item], items.answers[item]
-                near = terms[max(0, first - len(words)):first + PASSAGE + len(words)]
-                if rare[item][near].sum() < min_answer * len(answer) or np.isin(answer, near).mean() < min_answer:
+                seen.add((item, first))
+                near = terms[max(0, first - n):first + 2 * n]
+                if np.isin(answer, near).mean() < min_answer:
                     continue
-                share = common_subsequence(words, near) / len(words)
+                share = common_subsequence(words, near) / n
                 if share >= min_common:
-                    best[item] = (first, float(closeness[k]), share)
+                    best[item] = (first, closeness, share)
         return best
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,6 +262,6 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_cosine: f
     found = None
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).orderBy("item_id", "text").collect()
-        part = terms.mapInArrow(_search(_Items(rows, weights, vectors), vectors, min_cosine, min_common, min_answer), FOUND)
+        part = terms.mapInArrow(_search(_Items(rows, weights, vectors, min_common, min_answer), vectors, min_cosine, min_common, min_answer), FOUND)
         found = part if found is None else found.unionByName(part)
     return found
