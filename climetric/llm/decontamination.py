@@ -235,7 +235,7 @@ def _search(items: _Items, vectors: np.ndarray, min_cosine: float, min_common: f
     return search
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.75, min_common: float = 0.6,
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.3, min_common: float = 0.6,
                             min_answer: float = 0.5, items_at_once: int = 5000) -> DataFrame:
     """Documents that hold a benchmark item or a close paraphrase of it.
 
