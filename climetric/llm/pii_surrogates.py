@@ -10,40 +10,77 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climetric.llm.text import SPANS, replace_spans, spans
+from climetric.llm.text import SPANS, let, replace_spans, spans
 from climetric.session import job_dir
 
-FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|госпожа"
-MALE = "Mr|Herr|Monsieur|Señor|Sr|Господин|господин"
-WORD = r"\p{Lu}\p{Ll}{1,24}+"
-# a first name stands between a title and a last name; only capitals are worth looking back from
+FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Mademoiselle|Mlle|Señora|Sra|Señorita|Srta|Signora|Госпожа|госпожа"
+MALE = "Mr|Mister|Herrn?|Monsieur|Señor|Sr|Signor|Господин|господин"
+EITHER = "Dr|Prof|Professor|Professorin|Doctor|Doktor|Доктор|доктор|Профессор|профессор"
+WORD = r"\p{Lu}\p{L}{1,24}+(?:[-'’]\p{Lu}\p{L}{1,24}+){0,2}+"
+BETWEEN = r"(?:(?:von|van|der|den|de|del|della|di|da|la|le|zu|\p{Lu}\.) ){0,3}"
+NAME = rf"({BETWEEN}{WORD}(?: {BETWEEN}{WORD}){{0,3}})"
+# a titled person's full name by the kind of the first names in it
+TITLES = {
+    "female_name": rf"\b(?:{FEMALE})\.? (?:(?:{EITHER})\.? ){{0,3}}+{NAME}",
+    "male_name": rf"\b(?:{MALE})\.? (?:(?:{EITHER})\.? ){{0,3}}+{NAME}",
+    "first_name": rf"\b(?:(?:{EITHER})\.? ){{1,3}}+{NAME}",
+}
+GAP = r"(?:\) ?|[ -]\(?|[./(])?"  # between the digits of a phone number
 PATTERNS = {
     "email": r"(?<![\w.+-])([\w.+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)",
-    "phone": r"(\+[0-9]{1,3} ?\(?[0-9]{2,4}\)?[ -]?[0-9]{3,4}[ -]?[0-9]{3,4}(?![0-9]))",
+    # international; with the area in brackets; national with a leading 0, but no date; three groups
+    "phone": rf"(?=[+(0-9])(\+[0-9](?:{GAP}[0-9]){{7,14}}(?![0-9])|(?<!\w)\([0-9]{{2,5}}\) ?[0-9]{{2,4}}(?:[ -]?[0-9]{{2,4}}){{1,3}}(?![0-9])"
+             r"|(?<![\w.,+/-])(?:(?![0-9]{2}[-/ ][0-9]{2}[-/ ][0-9]{4}(?![0-9]))0[1-9](?:[ /-]?[0-9]){7,10}|[2-9][0-9]{2}([-.])[0-9]{3}\2[0-9]{4})(?![\w-]))",
     "ip": r"(?=[0-9])(?<![0-9.])((?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\.?[0-9])",
-    "card": r"(?=[0-9])(?<![0-9+])([0-9]{13,19})(?![0-9])",
-    "female_name": rf"(?=\p{{Lu}})(?<=\b(?:{FEMALE})\.? )({WORD})(?= {WORD})",
-    "male_name": rf"(?=\p{{Lu}})(?<=\b(?:{MALE})\.? )({WORD})(?= {WORD})",
-    "last_name": rf"(?=\p{{Lu}})((?<=\b(?:{FEMALE}|{MALE})\.? ){WORD}(?! {WORD})|(?<=\b(?:{FEMALE}|{MALE})\.? {WORD} ){WORD})",
+    "card": r"(?=[0-9])(?<![0-9+])([0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\2[0-9]{4}\2[0-9]{4}(?:\2[0-9]{1,3})?|3[47][0-9]{2}([ -])[0-9]{6}\3[0-9]{5})(?![0-9])",
 }
-# a title before a capital, without which a text has no name to look for
-TITLED = rf"(?=[MFSHГг])(?:{FEMALE}|{MALE})\.? \p{{Lu}}"
+# a title before a name, without which a text has no name to look for
+TITLED = rf"(?=[MFSHDPГгДдПп])(?:{FEMALE}|{MALE}|{EITHER})\.? [\p{{L}}]"
 # syllables by script, and the endings of first names by gender
 SYLLABLES = {
     "latin": ("ba", "de", "fi", "go", "ku", "la", "me", "ni", "po", "ru", "sa", "te", "vi", "wo", "ya", "ze"),
     "cyrillic": ("ба", "де", "фи", "го", "ку", "ла", "ме", "ни", "по", "ру", "са", "те", "ви", "во", "жа", "зе"),
 }
 ENDINGS = {"female_name": {"latin": "na", "cyrillic": "на"}, "male_name": {"latin": "r", "cyrillic": "р"},
-           "last_name": {"latin": "n", "cyrillic": "н"}}
+           "first_name": {"latin": "l", "cyrillic": "л"}, "last_name": {"latin": "n", "cyrillic": "н"}}
+
+
+def _name_spans(text: Column) -> Column:
+    """Spans of every mention of the people who bear a title somewhere in the text."""
+    titled = F.array(*[F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(1)), lambda name: F.filter(
+        F.split(name, " "), lambda w: w.rlike(r"^\p{Lu}\p{L}"))) for pattern in TITLES.values()])
+
+    def mentions(people: Column) -> Column:
+        first = [F.flatten(F.transform(people[k], lambda p: F.slice(p, 1, F.size(p) - 1))) for k in range(len(TITLES))]
+        last = F.flatten(F.transform(F.flatten(people), lambda p: F.slice(p, -1, 1)))
+        # a word is one kind of name in a text, so that all its mentions get the same surrogate
+        words = {"female_name": first[0], "male_name": F.array_except(first[1], first[0]),
+                 "first_name": F.array_except(first[2], F.concat(first[0], first[1])), "last_name": F.array_except(last, F.concat(*first))}
+        found = []
+        for rank, (kind, names) in enumerate(words.items(), len(PATTERNS)):
+            longest_first = F.reverse(F.array_sort(F.array_distinct(names)))
+            pattern = F.concat(F.lit(r"(?<!\p{L})("), F.array_join(longest_first, "|"), F.lit(r")(?!\p{L})"))
+            found.append(F.when(F.size(names) > 0, spans(text, rank, kind, pattern)).otherwise(F.from_json(F.lit("[]"), SPANS)))
+        return F.concat(*found)
+
+    return let(titled, mentions)
 
 
 def personal_spans(text: Column) -> Column:
-    """Sorted spans of all personal data in a text."""
+    """Sorted spans of all personal data in a text; a card number's value is its digits alone."""
     found = {kind: spans(text, rank, kind, pattern) for rank, (kind, pattern) in enumerate(PATTERNS.items())}
-    names = F.concat(*[found.pop(kind) for kind in ENDINGS])
+    found["card"] = F.transform(found["card"], lambda s: s.withField("value", F.translate(s["value"], " -", "")))
     email, none = found.pop("email"), F.from_json(F.lit("[]"), SPANS)
     return F.array_sort(F.concat(F.when(F.contains(text, F.lit("@")), email).otherwise(none), *found.values(),
-                                 F.when(text.rlike(TITLED), names).otherwise(none)))
+                                 F.when(text.rlike(TITLED), _name_spans(text)).otherwise(none)))
+
+
+def _grouped(digits: Column, like: Column) -> Column:
+    """``digits`` with the separators of ``like``."""
+    start = F.struct(F.lit("").alias("out"), F.lit(1).alias("at"))
+    return F.aggregate(F.split(like, ""), start, lambda acc, c: F.struct(
+        F.concat(acc["out"], F.when(c.rlike("[0-9]"), digits.substr(acc["at"], F.lit(1))).otherwise(c)).alias("out"),
+        (acc["at"] + c.rlike("[0-9]").cast("int")).alias("at")), lambda acc: acc["out"])
 
 
 def _characters(value: Column, seed: Column) -> Column:
@@ -125,7 +162,7 @@ def assign_surrogates(entities: DataFrame, key: str, folder: str) -> DataFrame:
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every email address, phone number, IP address, card number and titled person's
-    name in ``text`` replaced by its surrogate.
+    name in ``text`` replaced by its surrogate, the name also where it stands without the title.
 
     Args:
         docs: ``doc_id, text``, ids unique; all columns are kept. Null and empty texts, and texts
@@ -138,12 +175,21 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     # searched once: all that follows reads the places from this narrow table
     docs.select("doc_id", personal_spans(F.coalesce("text", F.lit(""))).alias("_found")).write.parquet(f"{folder}/places")
     found = docs.sparkSession.read.parquet(f"{folder}/places")
-    places = found.select("doc_id", F.explode("_found").alias("s")).select("doc_id", "s.kind", "s.value")
+    places = found.select("doc_id", F.explode("_found").alias("s")).select("doc_id", F.col("s.kind").alias("found_as"), "s.value").distinct()
+    # a first name behind a title of either gender is the same name as behind a title that tells it
+    told = places.where(F.col("found_as").isin("female_name", "male_name")).groupBy("value").agg(F.min("found_as").alias("told"))
+    told = told.withColumn("found_as", F.lit("first_name"))
+    places = places.join(told, ["found_as", "value"], "left").withColumn("kind", F.coalesce("told", "found_as"))
     assigned = assign_surrogates(places, key, folder)
     # at most one entry for each entity of a document
-    maps = places.distinct().join(assigned, ["kind", "value"]).groupBy("doc_id").agg(F.map_from_entries(F.collect_list(
-        F.struct(F.concat_ws(":", "kind", "value"), "surrogate"))).alias("_surrogates"))
-    text = replace_spans(F.col("text"), F.col("_found"), lambda s: F.coalesce(
-        F.element_at("_surrogates", F.concat_ws(":", s["kind"], s["value"])), F.lit("")))
+    maps = places.join(assigned, ["kind", "value"]).groupBy("doc_id").agg(F.map_from_entries(F.collect_list(
+        F.struct(F.concat_ws(":", "found_as", "value"), "surrogate"))).alias("_surrogates"))
+
+    def replacement(s: Column) -> Column:
+        new = F.coalesce(F.element_at("_surrogates", F.concat_ws(":", s["kind"], s["value"])), F.lit(""))
+        written = F.col("text").substr(s["start"] + 1, s["end"] - s["start"])
+        return F.when(s["kind"] == "card", _grouped(new, written)).otherwise(new)
+
+    text = replace_spans(F.col("text"), F.col("_found"), replacement)
     return (docs.join(found.join(maps, "doc_id", "left"), "doc_id", "left").withColumn("text", text)
             .withColumn("n_entities", F.size("_found").cast("long")).select(*docs.columns, "n_entities"))

@@ -19,7 +19,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def spans(text: Column, rank: int, kind: str, pattern: str, least: int = 1) -> Column:
+def spans(text: Column, rank: int, kind: str, pattern: str | Column, least: int = 1) -> Column:
     """All matches of a pattern as structs of start, rank, end, kind and value.
 
     Places are in code points, ends exclusive. The value is the pattern's first group; matches in
@@ -40,7 +40,7 @@ def spans(text: Column, rank: int, kind: str, pattern: str, least: int = 1) -> C
         return F.struct(end.alias("at"), F.when(F.length(p["value"]) >= least, F.array_append(acc["found"], span))
                         .otherwise(acc["found"]).alias("found"))
 
-    return F.when(text.rlike(pattern), F.aggregate(pairs, start, step, lambda a: a["found"])).otherwise(none)
+    return F.when(F.rlike(text, F.lit(pattern)), F.aggregate(pairs, start, step, lambda a: a["found"])).otherwise(none)
 
 
 def replace_spans(text: Column, found: Column, value: Callable[[Column], Column]) -> Column:
