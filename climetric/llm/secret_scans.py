@@ -2,7 +2,7 @@
 
 Patterns find assignments (``password = ...``), access key ids and long hexadecimal strings. For
 strings that no pattern covers, one Markov model of characters is trained on random strings and one
-on ordinary words; a string whose log-likelihood ratio favours the random model is a secret too.
+on ordinary words and identifiers; a string whose log-likelihood ratio favours the random model is a secret too.
 """
 
 from __future__ import annotations
@@ -34,15 +34,35 @@ def random_strings(spark, n: int) -> DataFrame:
         F.substring(F.upper(F.translate(F.base64(F.unhex(seed)), "+/=", "")), 1, 20)).alias("value"))
 
 
+def ordinary_identifiers(spark, n: int) -> DataFrame:
+    """``n`` identifiers with digits as ordinary texts have them: times, order and serial numbers,
+    paths, builds and versions."""
+    pick = lambda k, most: F.pmod(F.xxhash64("id", F.lit(k)), F.lit(most))
+    word = lambda k, *words: F.get(F.array(*map(F.lit, words)), pick(k, len(words)).cast("int"))
+    day = F.date_add(F.lit("1990-01-01").cast("date"), pick(0, 16000).cast("int"))
+    clock = lambda pattern: F.format_string(pattern, pick(1, 24), pick(2, 60), pick(3, 60))
+    code = word(4, "INV", "ORD", "PO", "SKU", "REF", "DOC", "SN", "ISBN", "CASE", "ID", "order", "item", "ticket", "invoice")
+    number = F.format_string("%010d", F.pmod(F.xxhash64("id", F.lit(5)), F.pow(F.lit(10), 2 + pick(6, 9)).cast("long")))
+    folder = word(7, "data", "logs", "images", "archive", "backup", "reports", "release")
+    forms = [F.concat(F.date_format(day, "yyyyMMdd"), F.lit("T"), clock("%02d%02d%02d"), F.lit("Z")),
+             F.concat_ws("-", code, F.year(day).cast("string"), number),
+             F.concat(folder, F.date_format(day, "/yyyy/MM/dd/"), F.format_string("part-%05d", pick(8, 2000))),
+             F.concat(folder, F.date_format(day, "_yyyy-MM-dd_"), clock("%02d-%02d-%02d")),
+             F.concat(code, F.lit("-"), number, F.format_string("%03d", pick(9, 1000))),
+             F.concat(word(10, "build-", "version-", "v", "rev-"), F.date_format(day, "yyyyMMdd"), F.format_string("-%d-r%d", pick(11, 3000), pick(12, 40)))]
+    return spark.range(n).select(F.get(F.array(*forms), (F.col("id") % len(forms)).cast("int")).alias("value"))
+
+
 def labelled_strings(docs: DataFrame, max_documents: int = 2000, n_random: int = 20000) -> DataFrame:
-    """Training strings ``value, is_random``: made random strings, and the words of about
-    ``max_documents`` documents, chosen by a hash of their text, as ordinary ones."""
+    """Training strings ``value, is_random``: made random strings, and as ordinary ones
+    the words of about ``max_documents`` documents, chosen by a hash of their text, and as many made
+    identifiers with digits as random strings."""
     n = docs.count()
     few = docs.where(F.pmod(F.xxhash64("text"), F.lit(max(1, n // max_documents))) == 0)
     words = few.select(F.explode(F.regexp_extract_all(
         "text", F.lit(r"(?<![A-Za-z0-9+/_=-])([A-Za-z_-]{5,})"), F.lit(1))).alias("value"))
     return (random_strings(docs.sparkSession, n_random).withColumn("is_random", F.lit(True))
-            .unionByName(words.withColumn("is_random", F.lit(False))))
+            .unionByName(words.unionByName(ordinary_identifiers(docs.sparkSession, n_random)).withColumn("is_random", F.lit(False))))
 
 
 def _pairs(value: Column) -> Column:
