@@ -1,7 +1,7 @@
 """Language identification by compression: the language whose dictionary packs a text best.
 
-Each language gets a zstandard raw-content dictionary of sample texts. A text is compressed once
-with every dictionary; the smallest result names the language, and a narrow lead over the runner-up
+Each language gets a zstandard raw-content dictionary of sample texts. A text is compressed
+with every dictionary, a long one in blocks, so that its length does not hide the difference; the smallest result names the language, and a narrow lead over the runner-up
 is a rejection.
 """
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 UNDETERMINED = "und"
+BLOCK = 1 << 16  # bytes compressed at once; a dictionary helps only near the start
 NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
 
 
@@ -84,7 +85,8 @@ def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], level: i
             letters = plain(text or "").strip().encode()
             if not letters or not packers:
                 return UNDETERMINED, 0.0, False
-            found = sorted((len(packer.compress(letters)), k) for k, (_, packer) in enumerate(packers))
+            blocks = [letters[k:k + BLOCK] for k in range(0, len(letters), BLOCK)]
+            found = sorted((sum(len(packer.compress(b)) for b in blocks), k) for k, (_, packer) in enumerate(packers))
             margin = 1 - found[0][0] / found[1][0] if len(found) > 1 else 1.0
             return packers[found[0][1]][0], margin, margin >= min_margin
 
