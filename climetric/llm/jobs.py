@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from climetric.llm.collocations import find_collocations
 from climetric.llm.decontamination import find_benchmark_passages
 from climetric.llm.language_id import language_report
 from climetric.llm.ngram_join import join_near_duplicates
@@ -62,3 +63,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     return judge_quality(table(spark, folder, "documents"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Phrases that stand together more often than apart, the best of each language."""
+    return find_collocations(table(spark, folder, "documents"))
