@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from climetric.session import job_dir
 
-CODES = 6  # one-bit codes of a vector
+CODES = 8  # one-bit codes of a vector
 PLANES = 7  # bits of an anchor's component
 BLOCK = 65_536  # most rows, or anchors, of a cell
-AT_ONCE = 2_000_000  # pairs estimated at a time
+AT_ONCE = 100_000  # pairs estimated at a time
 CODED = "vec_id long, label int, vector binary, codes binary, alignments binary, left double"
 POSITIVES = "anchor_id long, vec_id long, score long"
 NEGATIVES = "anchor_id long, positive_id long, positive_score long, vec_id long, score long"
@@ -94,27 +94,29 @@ class _Cell:
     def __init__(self, rows: pd.DataFrame):
         self.ids, self.labels = rows["vec_id"].to_numpy(), rows["label"].to_numpy()
         self.vectors, self.alignments = _column(rows["vector"], np.int64), _column(rows["alignments"], np.float64)
-        self.codes = _column(rows["codes"], np.uint64).reshape(len(rows), CODES, -1)
+        self.codes = _column(rows["codes"], np.uint64).T.reshape(CODES, -1, len(rows)).copy()
         self.left = rows["left"].to_numpy()
-        self.ones = np.bitwise_count(self.codes).sum(axis=2)
-        self.turns = rotations(self.codes.shape[2] * 64)
+        self.ones = np.bitwise_count(self.codes).sum(axis=1)
+        self.turns = rotations(self.codes.shape[1] * 64)
 
     def intervals(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Least and greatest inner product of each anchor with each row that their codes allow."""
+        kind = np.uint16 if self.turns.shape[1] << PLANES < 1 << 16 else np.uint32
         guess, off = np.zeros((len(anchors), len(self.ids))), _length(anchors)[:, None] * self.left
         for c, turn in enumerate(self.turns):
             turned = anchors @ turn
             low = turned.min(axis=1, keepdims=True)
             step = np.maximum((turned.max(axis=1, keepdims=True) - low) / (2 ** PLANES - 1), 1e-9)
             levels = np.rint((turned - low) / step).astype(np.int64)
-            common = np.zeros(guess.shape, np.int32)
-            for p in range(PLANES):
+            common = np.zeros(guess.shape, kind)
+            for p in reversed(range(PLANES)):
+                common += common
                 plane = _bits(levels >> p & 1 == 1)
                 for word in range(plane.shape[1]):
-                    common += np.left_shift(np.bitwise_count(plane[:, word, None] & self.codes[:, c, word]), p, dtype=np.int32)
+                    common += np.bitwise_count(plane[:, word, None] & self.codes[c, word])
             # a code is 1 where its bit is set and -1 elsewhere
             whole = (low + step * levels).sum(axis=1, keepdims=True)
-            guess += (2 * (step * common + low * self.ones[:, c]) - whole) * self.alignments[:, c]
+            guess += (2 * (step * common + low * self.ones[c]) - whole) * self.alignments[:, c]
             off += _length(turned - low - step * levels)[:, None] * self.alignments[:, c] * math.sqrt(turn.shape[0])
         off += 1e-9 * (np.abs(guess) + off) + 1e-6  # rounding
         return guess - off, guess + off
@@ -144,15 +146,17 @@ def _best(groups: np.ndarray, scores: np.ndarray, ids: np.ndarray, count: int) -
 def _positives(count: int):
     def find(rows: pd.DataFrame, anchors: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"anchor_id": [], "vec_id": [], "score": []}, dtype="int64")]
-        if len(rows) and len(anchors):
-            cell = _Cell(rows)
-            for part, vectors, least, most in cell.blocks(anchors):
-                ids = part["vec_id"].to_numpy()
-                same = (part["label"].to_numpy()[:, None] == cell.labels) & (ids[:, None] != cell.ids)
-                a, r = np.nonzero(same & (most >= _reach(np.where(same, least, -np.inf), count)))
-                scores = (vectors[a] * cell.vectors[r]).sum(axis=1)
-                best = _best(a, scores, cell.ids[r], count)
-                found.append(pd.DataFrame({"anchor_id": ids[a[best]], "vec_id": cell.ids[r[best]], "score": scores[best]}))
+        for label, own in anchors.groupby("label"):
+            like = rows[rows["label"] == label]
+            if len(like):
+                cell = _Cell(like)
+                for part, vectors, least, most in cell.blocks(own):
+                    ids = part["vec_id"].to_numpy()
+                    others = ids[:, None] != cell.ids
+                    a, r = np.nonzero(others & (most >= _reach(np.where(others, least, -np.inf), count)))
+                    scores = (vectors[a] * cell.vectors[r]).sum(axis=1)
+                    best = _best(a, scores, cell.ids[r], count)
+                    found.append(pd.DataFrame({"anchor_id": ids[a[best]], "vec_id": cell.ids[r[best]], "score": scores[best]}))
         return pd.concat(found)
     return find
 
@@ -165,17 +169,19 @@ def _negatives(count: int, low: int, high: int):
             cell = _Cell(rows)
             for part, vectors, least, most in cell.blocks(anchors):
                 ids, other = part["vec_id"].to_numpy(), part["label"].to_numpy()[:, None] != cell.labels
-                for k in range(part["positives"].map(len).max()):
+                score = part["positives"].map(lambda p: [q["score"] for q in p])
+                top, bottom = score.map(max).to_numpy()[:, None], score.map(min).to_numpy()[:, None]
+                # rows that fit every positive for certain set the score that others have to reach
+                sure = other & (100 * least >= low * top) & (100 * most <= high * bottom)
+                reach = np.maximum(low * bottom / 100, _reach(np.where(sure, least, -np.inf), count))
+                a, r = np.nonzero(other & (100 * least <= high * top) & (most >= reach))
+                scores = (vectors[a] * cell.vectors[r]).sum(axis=1)
+                for k in range(score.map(len).max()):
                     own = np.array([p[k]["vec_id"] if len(p) > k else -1 for p in part["positives"]])
-                    score = np.array([p[k]["score"] if len(p) > k else -1 for p in part["positives"]])  # a negative one has no range
-                    floor, roof = (low * score / 100)[:, None], (high * score / 100)[:, None]
-                    sure = other & (least >= floor) & (most <= roof)
-                    a, r = np.nonzero(other & (least <= roof) & (most >= np.maximum(floor, _reach(np.where(sure, least, -np.inf), count))))
-                    scores = (vectors[a] * cell.vectors[r]).sum(axis=1)
-                    fit = (low * score[a] <= 100 * scores) & (100 * scores <= high * score[a])
-                    a, r, scores = a[fit], r[fit], scores[fit]
-                    best = _best(a, scores, cell.ids[r], count)
-                    found.append(pd.DataFrame(dict(zip(names, (ids[a[best]], own[a[best]], score[a[best]], cell.ids[r[best]], scores[best])))))
+                    bar = np.array([s[k] if len(s) > k else -1 for s in score])[a]  # below zero nothing fits
+                    fit = np.flatnonzero((low * bar <= 100 * scores) & (100 * scores <= high * bar))
+                    best = fit[_best(a[fit], scores[fit], cell.ids[r[fit]], count)]
+                    found.append(pd.DataFrame(dict(zip(names, (ids[a[best]], own[a[best]], bar[best], cell.ids[r[best]], scores[best])))))
         return pd.concat(found)
     return find
 
