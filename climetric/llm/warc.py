@@ -1,9 +1,11 @@
 """WARC archives: a deterministic writer of sorted, size-bounded shards, and a reader.
 
-Pages are range-sorted by id, so shards follow each other and equal input gives equal files. Tasks
-write gzip members under temporary names and roll to a new file by compressed size. The rows of
-tasks that succeeded name the files to commit; a second step gives those their final names, and the
-manifest lists them. Files of lost attempts are never listed, hence never read.
+Pages are sorted by id and cut into shards at borders that follow from the sizes of all payloads, so
+shards follow each other and equal input gives equal files. A page moves once, to its shard's task,
+where it meets a note if it revisits another. Tasks write gzip members under temporary names and roll
+to a new file by compressed size. The rows of tasks that succeeded name the files to commit; a second
+step gives those their final names, and the manifest lists them. Files of lost attempts are never
+listed, hence never read.
 """
 
 from __future__ import annotations
@@ -17,8 +19,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from climetric.session import job_dir, shared_dir
@@ -36,26 +37,39 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
-def mark_revisits(pages: DataFrame, min_bytes: int = 1000) -> DataFrame:
-    """page_id, url, payload, its size and SHA-1, and refers_to.
+def _described(pages: DataFrame) -> DataFrame:
+    """page_id, url, payload, its size and SHA-1; a null html is an empty payload."""
+    payload = F.coalesce("html", F.lit("")).cast("binary")
+    return pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"),
+                        F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha1(payload).alias("payload_digest"))
+
+
+def find_revisits(digests: DataFrame, min_bytes: int = 1000) -> DataFrame:
+    """page_id, payload_digest and refers_to of each page that revisits another.
 
     Of equal payloads of at least ``min_bytes`` the page with the largest id keeps its payload; the
-    others refer to it and carry none. A null html is an empty payload. Pages that share an id keep
-    their payloads alike.
+    others refer to it. Pages that share an id keep their payloads alike.
     """
-    shared_dir(pages.sparkSession)
-    payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"),
-                        F.octet_length(payload).cast("long").alias("payload_bytes"),
-                        F.sha1(payload).alias("payload_digest"))
+    large = digests.where(F.col("payload_bytes") >= min_bytes).select("page_id", "payload_digest")
     # written first, so that the join below can split the pages of a payload that very many share
-    kept = (rows.where(F.col("payload_bytes") >= min_bytes).groupBy(F.col("payload_digest"))
-            .agg(F.max("page_id").alias("keeper"), F.count("payload_digest").alias("n"))
-            .where("n > 1").select("payload_digest", "keeper").checkpoint())
-    refers = F.when(F.col("keeper") != F.col("page_id"), F.col("keeper"))
-    return (rows.join(kept, "payload_digest", "left").withColumn("refers_to", refers)
-            .select("page_id", "url", "payload_bytes", "payload_digest", "refers_to",
-                    F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload")))
+    kept = (large.groupBy(F.col("payload_digest")).agg(F.max("page_id").alias("refers_to"), F.count("payload_digest").alias("n"))
+            .where("n > 1").select("payload_digest", "refers_to").checkpoint())
+    return large.join(kept, "payload_digest").where("refers_to != page_id").select("page_id", "payload_digest", "refers_to")
+
+
+def _shards(digests: DataFrame, shard_bytes: int, steps: int = 1 << 16) -> tuple[Column, DataFrame]:
+    """The step of a page in the range of ids, and a table of at most ``steps`` rows that gives each step's shard.
+
+    Shards follow the order of ids and hold about ``shard_bytes`` of payload. Those of a small table
+    are smaller, so that several tasks write.
+    """
+    low, high, total = digests.agg(F.min("page_id"), F.max("page_id"), F.sum("payload_bytes")).first()
+    width = ((high or 0) - (low or 0)) // steps + 1
+    step = F.floor((F.col("page_id") - F.lit(low or 0)) / width).alias("step")
+    size = min(shard_bytes, max(4_000_000, (total or 0) // 64))
+    before = F.sum("bytes").over(Window.orderBy("step")) - F.col("bytes")
+    return step, (digests.groupBy(step).agg(F.sum("payload_bytes").alias("bytes"))
+                  .select("step", F.floor(before / size).cast("int").alias("shard")))
 
 
 def _record(page: dict, date: str) -> bytes:
@@ -80,7 +94,7 @@ def _record(page: dict, date: str) -> bytes:
 
 
 def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:00Z",
-                   file_bytes: int = 64_000_000) -> DataFrame:
+                   file_bytes: int = 64_000_000, shard_bytes: int = 256_000_000) -> DataFrame:
     """Write ``pages`` (``page_id, url, html``) as WARC files below ``folder``; returns the manifest.
 
     Args:
@@ -88,28 +102,43 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
             path, records and bytes, and exists only once all files are in place.
         date: WARC-Date of every record, given so that equal pages make equal files.
         file_bytes: compressed size from which on a new file begins.
+        shard_bytes: payload that one task writes, about.
+
+    Rows without a page_id are left out.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = _open(folder)
         store.create_dir(f"{root}/temporary", recursive=True)
-        shard, attempt, out, done = TaskContext.get().partitionId(), uuid.uuid4().hex, None, []
+        attempt, out, done, shard, files, notes = uuid.uuid4().hex, None, [], None, 0, {}
+
+        def close():
+            out.close()
+            done.append((f"temporary/{attempt}-{name}", name, *at))
+
         for batch in batches:
             for k in range(batch.num_rows):
                 page = {n: batch.column(i)[k].as_py() for i, n in enumerate(batch.schema.names)}
+                if page["refers_to"] is not None:  # a note on the next page
+                    notes[page["page_id"], page["payload_digest"]] = page["refers_to"]
+                    continue
+                page["refers_to"] = notes.get((page["page_id"], page["payload_digest"]))
+                notes = {n: to for n, to in notes.items() if n[0] == page["page_id"]}
+                if page["refers_to"] is not None:
+                    page["payload"] = None
+                if out is not None and (page["shard"] != shard or at[1] >= file_bytes):
+                    close()
+                    out = None
+                if page["shard"] != shard:
+                    shard, files = page["shard"], 0
                 if out is None:
-                    name = f"pages-{shard:06d}-{len(done):05d}.warc.gz"
-                    out, at = store.open_output_stream(f"{root}/temporary/{attempt}-{name}", compression=None), [0, 0]
+                    name = f"pages-{shard:06d}-{files:05d}.warc.gz"
+                    out, at, files = store.open_output_stream(f"{root}/temporary/{attempt}-{name}", compression=None), [0, 0], files + 1
                 packer = zlib.compressobj(6, zlib.DEFLATED, 31)  # a gzip member of its own for each record
                 data = packer.compress(_record(page, date)) + packer.flush()
                 out.write(data)
                 at = [at[0] + 1, at[1] + len(data)]
-                if at[1] >= file_bytes:
-                    out.close()
-                    done.append((f"temporary/{attempt}-{name}", name, *at))
-                    out = None
         if out is not None:
-            out.close()
-            done.append((f"temporary/{attempt}-{name}", name, *at))
+            close()
         if done:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*done)], ["temporary", "path", "records", "bytes"])
 
@@ -122,8 +151,15 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
                     store.move(f"{root}/{source}", f"{root}/{target}")
             yield batch
 
-    ordered = mark_revisits(pages).repartitionByRange("page_id").sortWithinPartitions("page_id")
     spark = pages.sparkSession
+    shared_dir(spark)
+    described = _described(pages.where(F.col("page_id").isNotNull()))
+    described.select("page_id", "payload_bytes", "payload_digest").write.parquet(f"{folder}/digests")
+    digests = spark.read.schema("page_id long, payload_bytes long, payload_digest string").parquet(f"{folder}/digests")
+    step, shards = _shards(digests, shard_bytes)
+    rows = (described.unionByName(find_revisits(digests), allowMissingColumns=True).withColumn("step", step)
+            .join(F.broadcast(shards), "step").drop("step"))  # at most 65,536 rows
+    ordered = rows.repartition("shard").sortWithinPartitions("shard", "page_id", F.col("refers_to").isNull(), "url", "payload_digest")
     ordered.mapInArrow(write, FILES).write.parquet(f"{folder}/written")
     written = spark.read.schema(FILES).parquet(f"{folder}/written")
     written.mapInArrow(commit, FILES).select("path", "records", "bytes").write.parquet(f"{folder}/manifest")
@@ -181,8 +217,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 if rows:
                     yield pack(rows)
 
-    files = spark.read.schema("path string, records long, bytes long").parquet(f"{folder}/manifest")
-    return files.select("path").repartition("path").mapInArrow(read, RECORDS)
+    files = spark.read.schema("path string, records long, bytes long").parquet(f"{folder}/manifest").select("path")
+    # a stated number, else names are so small that all would go to one task
+    return files.repartition(min(10_000, max(1, files.count())), "path").mapInArrow(read, RECORDS)
 
 
 def archive_report(pages: DataFrame) -> DataFrame:
