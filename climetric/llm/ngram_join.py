@@ -10,11 +10,11 @@ Texts with equal shingle sets are joined first and take part once, so copies cos
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -142,32 +142,64 @@ def _intersections(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
     return common
 
 
+def _intersections_of_few(sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """As ``_intersections``, pair by pair; pairs whose sizes rule out the similarity are left at zero."""
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        if min(len(sets[a]), len(sets[b])) >= similarity * max(len(sets[a]), len(sets[b])) - 1e-3:
+            both = np.concatenate([sets[a], sets[b]])
+            both.sort()
+            common[a, b] = common[b, a] = np.count_nonzero(both[1:] == both[:-1])
+    return common
+
+
+def _links(cell: list[tuple], similarity: float) -> list[tuple[int, int, int]]:
+    """Links of each text in a cell, and the smallest id among the texts it is linked with there.
+
+    ``cell`` has (doc_id, side, run, buckets, tokens) of each text, by doc_id.
+    """
+    ids, side, runs, buckets, tokens = zip(*cell)
+    ids, side = np.array(ids), np.array(side)
+    sets = [np.frombuffer(t, np.uint32) for t in tokens]
+    size = np.array([len(s) for s in sets], np.float32)
+    common = _intersections(sets) if len(sets) > 16 else _intersections_of_few(sets, similarity)
+    linked = common >= similarity * (size[:, None] + size[None, :] - common) - 1e-3
+    linked &= (side[:, None] != side[None, :]) | (side[:, None] == 2)
+    np.fill_diagonal(linked, False)
+    some = linked.any(axis=1)
+    if not some.any():
+        return []
+    # a pair that met in an earlier run was counted there
+    earlier, first = np.array(buckets)[:, :runs[0]], linked.copy()
+    for own in earlier.T:
+        first &= (own[:, None] != own[None, :]) | (own[:, None] == 0)
+    label = np.arange(len(ids))
+    while True:
+        lower = np.minimum(label, np.where(linked, label[None, :], len(ids)).min(axis=1, initial=len(ids)))
+        lower = lower[lower]
+        if (lower == label).all():
+            break
+        label = lower
+    return list(zip(ids[some].tolist(), ids[label[some]].tolist(), first.sum(axis=1)[some].tolist()))
+
+
 def _compare(similarity: float):
-    def compare(cell: pd.DataFrame) -> pd.DataFrame:
-        """Links of each text in a cell, and the smallest id among the texts it is linked with there."""
-        cell = cell.sort_values("doc_id")
-        ids, side = cell["doc_id"].to_numpy(), cell["side"].to_numpy()
-        sets = [np.frombuffer(t, np.uint32) for t in cell["tokens"]]
-        size = np.array([len(s) for s in sets], np.float32)
-        common = _intersections(sets)
-        linked = common >= similarity * (size[:, None] + size[None, :] - common) - 1e-3
-        linked &= (side[:, None] != side[None, :]) | (side[:, None] == 2)
-        np.fill_diagonal(linked, False)
-        # a pair that met in an earlier run was counted there
-        buckets = np.stack(cell["buckets"].to_numpy())[:, :int(cell["run"].iloc[0])]
-        first = linked.copy()
-        for k in range(buckets.shape[1]):
-            own = buckets[:, k]
-            first &= (own[:, None] != own[None, :]) | (own[:, None] == 0)
-        label = np.arange(len(ids))
-        while True:
-            lower = np.minimum(label, np.where(linked, label[None, :], len(ids)).min(axis=1, initial=len(ids)))
-            lower = lower[lower]
-            if (lower == label).all():
-                break
-            label = lower
-        some = linked.any(axis=1)
-        return pd.DataFrame({"doc_id": ids[some], "other": ids[label[some]], "links": first.sum(axis=1)[some]})
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Cells come one after another; each is compared once it is complete."""
+        at, cell, found = None, [], []
+        pack = lambda: pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["doc_id", "other", "links"])
+        for batch in batches:
+            for key, *row in zip(*(batch.column(n).to_pylist() for n in ("cell", "doc_id", "side", "run", "buckets", "tokens"))):
+                if key != at:
+                    found += _links(cell, similarity) if len(cell) > 1 else []
+                    at, cell = key, []
+                cell.append(row)
+            if len(found) > 10_000:
+                yield pack()
+                found = []
+        found += _links(cell, similarity) if len(cell) > 1 else []
+        if found:
+            yield pack()
     return compare
 
 
@@ -223,7 +255,7 @@ def join_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall
     places = (_buckets(different, f"{folder}/buckets", LEVELS, max_bucket)
               .groupBy("doc_id").agg(F.collect_list(F.struct("run", "bucket", "size")).alias("places")))
     cells = texts.join(places, "doc_id").mapInArrow(_deal(runs, max_bucket), CELLS)
-    cells.groupBy("cell").applyInPandas(_compare(similarity), LINKS).write.parquet(f"{folder}/links")
+    cells.repartition("cell").sortWithinPartitions("cell", "doc_id").mapInArrow(_compare(similarity), LINKS).write.parquet(f"{folder}/links")
     links = spark.read.schema(LINKS).parquet(f"{folder}/links")
     components = connected_components(links.select(F.col("doc_id").alias("a"), F.col("other").alias("b")), f"{folder}/components")
     counts = links.groupBy(F.col("doc_id").alias("first")).agg(F.sum("links").alias("n_links"))
