@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from climetric.llm.collocations import find_collocations
@@ -20,8 +23,12 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def pii_surrogates(spark: SparkSession, folder: str, key: str = "change this key") -> DataFrame:
-    """All documents with personal data replaced; set a secret ``key`` of your own."""
+def pii_surrogates(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """All documents with personal data replaced.
+
+    The key is ``key``, else the environment variable SURROGATE_KEY, else a new one that nobody knows.
+    """
+    key = key or os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
     return replace_personal_data(table(spark, folder, "documents").select("doc_id", "text"), key)
 
 

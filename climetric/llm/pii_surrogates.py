@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from climetric.llm.text import SPANS, let, replace_spans, spans
 from climetric.session import job_dir
 
+# English job titles, before which "Sr" means senior; and months that are names as well
+JOBS = "Account|Accountant|Administrator|Analyst|Architect|Associate|Business|Consultant|Data|Designer|Developer|Director|Engineer|Executive|" \
+       "Manager|Marketing|Product|Program|Project|Research|Sales|Scientist|Software|Staff|Systems?|Technical|Vice"
+MONTHS = "April|May|June|August|Mai|Juni|Juli|Avril|Abril|Julio|Junio|Augusto"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Mademoiselle|Mlle|Señora|Sra|Señorita|Srta|Signora|Госпожа|госпожа"
-MALE = "Mr|Mister|Herrn?|Monsieur|Señor|Sr|Signor|Господин|господин"
+MALE = f"Mr|Mister|Herrn?|Monsieur|Señor|Sr(?!\\.? (?:{JOBS})\\b)|Signor|Господин|господин"
 EITHER = "Dr|Prof|Professor|Professorin|Doctor|Doktor|Доктор|доктор|Профессор|профессор"
 WORD = r"\p{Lu}\p{L}{1,24}+(?:[-'’]\p{Lu}\p{L}{1,24}+){0,2}+"
 BETWEEN = r"(?:(?:von|van|der|den|de|del|della|di|da|la|le|zu|\p{Lu}\.) ){0,3}"
@@ -40,9 +44,10 @@ TITLED = rf"(?=[MFSHDPГгДдПп])(?:{FEMALE}|{MALE}|{EITHER})\.? [\p{{L}}]"
 SYLLABLES = {
     "latin": ("ba", "de", "fi", "go", "ku", "la", "me", "ni", "po", "ru", "sa", "te", "vi", "wo", "ya", "ze"),
     "cyrillic": ("ба", "де", "фи", "го", "ку", "ла", "ме", "ни", "по", "ру", "са", "те", "ви", "во", "жа", "зе"),
+    "greek": ("βα", "δε", "φι", "γο", "κα", "λα", "με", "νι", "πο", "ρυ", "σα", "τε", "μι", "δο", "θα", "ζε"),
 }
-ENDINGS = {"female_name": {"latin": "na", "cyrillic": "на"}, "male_name": {"latin": "r", "cyrillic": "р"},
-           "first_name": {"latin": "l", "cyrillic": "л"}, "last_name": {"latin": "n", "cyrillic": "н"}}
+ENDINGS = {"female_name": {"latin": "na", "cyrillic": "на", "greek": "να"}, "male_name": {"latin": "r", "cyrillic": "р", "greek": "ρης"},
+           "first_name": {"latin": "l", "cyrillic": "л", "greek": "λι"}, "last_name": {"latin": "n", "cyrillic": "н", "greek": "νος"}}
 
 
 def _name_spans(text: Column) -> Column:
@@ -59,7 +64,8 @@ def _name_spans(text: Column) -> Column:
         found = []
         for rank, (kind, names) in enumerate(words.items(), len(PATTERNS)):
             longest_first = F.reverse(F.array_sort(F.array_distinct(names)))
-            pattern = F.concat(F.lit(r"(?<!\p{L})("), F.array_join(longest_first, "|"), F.lit(r")(?!\p{L})"))
+            pattern = F.concat(F.lit(rf"(?<!\p{{L}})(?<![0-9]\.? (?=(?:{MONTHS})\b))("), F.array_join(longest_first, "|"),
+                               F.lit(rf")(?!\p{{L}})(?!(?<=\b(?:{MONTHS})),? [0-9])"))
             found.append(F.when(F.size(names) > 0, spans(text, rank, kind, pattern)).otherwise(F.from_json(F.lit("[]"), SPANS)))
         return F.concat(*found)
 
@@ -112,7 +118,7 @@ def _name(kind: str, value: Column, seed: Column, attempt: int) -> Column:
         parts = [F.get(pool, F.pmod(F.xxhash64(seed, F.lit(k)), F.lit(len(SYLLABLES[script]))).cast("int"))
                  for k in range(3 + attempt // 2)]
         return F.initcap(F.concat(*parts, F.lit(ENDINGS[kind][script])))
-    return F.when(value.rlike(r"\p{IsCyrillic}"), build("cyrillic")).otherwise(build("latin"))
+    return F.when(value.rlike(r"\p{IsCyrillic}"), build("cyrillic")).when(value.rlike(r"\p{IsGreek}"), build("greek")).otherwise(build("latin"))
 
 
 def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
@@ -123,7 +129,9 @@ def surrogate(kind: Column, value: Column, key: str, attempt: int) -> Column:
     ending = F.substring_index(domain, ".", -1)
     host = domain.substr(F.lit(1), F.length(domain) - F.length(ending))
     country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ (])|^\+[0-9]", 0)
-    out = F.when(kind == "email", F.concat(_characters(local, seed), F.lit("@"), _characters(
+    # a short or bare address has few forms, so later attempts are longer
+    more = _characters(F.lit("x" * max(0, attempt - 2)), F.sha2(seed, 256))
+    out = F.when(kind == "email", F.concat(_characters(local, seed), more, F.lit("@"), _characters(
         host, F.sha2(F.concat_ws("\0", F.lit(key), domain), 256)), ending))  # a domain keeps its surrogate, too
     out = out.when(kind == "phone", F.concat(country, _characters(value.substr(F.length(country) + 1, F.length(value)), seed)))
     out = out.when(kind == "ip", F.array_join(octets, ".")).when(kind == "card", _card(value, seed))
@@ -169,7 +177,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
             without personal data, stay as they are.
         key: secret that makes the surrogates; the same key gives the same ones where none collide.
 
-    Adds n_entities, the number of places replaced.
+    Adds n_entities, the number of places replaced, in place of a column of that name. A name that is
+    also a month stays where a number stands beside it.
     """
     folder = job_dir(docs.sparkSession, "surrogates")
     # searched once: all that follows reads the places from this narrow table
@@ -192,4 +201,4 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     text = replace_spans(F.col("text"), F.col("_found"), replacement)
     return (docs.join(found.join(maps, "doc_id", "left"), "doc_id", "left").withColumn("text", text)
-            .withColumn("n_entities", F.size("_found").cast("long")).select(*docs.columns, "n_entities"))
+            .withColumn("n_entities", F.size("_found").cast("long")).select(*[c for c in docs.columns if c != "n_entities"], "n_entities"))
