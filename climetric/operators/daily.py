@@ -90,6 +90,15 @@ def missing_days_by_year(clean: DataFrame) -> DataFrame:
     )
 
 
+def station_gap_report(clean: DataFrame, tolerated_days: int = 1) -> DataFrame:
+    """Runs of more than ``tolerated_days`` dates without clean rows between two days of a city, to request again."""
+    days = clean.where(F.col("date").isNotNull()).select("city", "date").distinct()
+    gaps = days.withColumn("_next", F.lead("date").over(Window.partitionBy("city").orderBy("date")))
+    missing = (F.datediff("_next", "date") - 1).cast("int")
+    return gaps.where(missing > tolerated_days).select(
+        "city", F.date_add("date", 1).alias("start_date"), F.date_sub("_next", 1).alias("end_date"), missing.alias("missing_days"))
+
+
 def late_loaded_rows(clean: DataFrame, late_after_hours: int = 720) -> DataFrame:
     """Per city: first and last load time and the rows loaded over 30 days after the first.
 

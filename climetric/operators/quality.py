@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from climetric.functions.numbers import decimal_in_range, strict_date, strict_int, strict_number, text_problem
+from climetric.functions.numbers import decimal_in_range, decimal_number, strict_date, strict_int, strict_number, text_problem
 from climetric.schemas import OBSERVATION_COLUMNS, VALID_RANGES
 
 CHECKED_COLUMNS = list(VALID_RANGES)
@@ -32,6 +32,16 @@ def is_valid(ranges: Mapping[str, tuple[float | None, float | None]] = VALID_RAN
     return reduce(lambda a, b: a & b, [column_ok(c, b) for c, b in ranges.items()])
 
 
+def typed_in_range(ranges: Mapping[str, tuple[float | None, float | None]] = VALID_RANGES) -> Column:
+    """The same rule for columns that are numbers already; null and NaN fail."""
+    checks = []
+    for name, (low, high) in ranges.items():
+        ok = F.col(name).isNotNull() & (F.abs(name) < float("inf"))
+        ok = ok if low is None else ok & (F.col(name) >= low)
+        checks.append(ok if high is None else ok & (F.col(name) <= high))
+    return reduce(lambda a, b: a & b, checks)
+
+
 def is_header(columns: list[str] = TEXT_COLUMNS) -> Column:
     """A header line repeated inside the data: every text column equals its own name."""
     return reduce(lambda a, b: a & b, [F.coalesce(F.col(c) == F.lit(c), F.lit(False)) for c in columns])
@@ -121,3 +131,25 @@ def rejections_by_elevation_band(raw: DataFrame, catalog: DataFrame, band_m: int
         .groupBy("elevation_band")
         .agg(*[F.sum(c).alias(c) for c in ("rows", "removed_rows", "pressure_failed_rows")])
     )
+
+
+def elevation_validity(raw: DataFrame, catalog: DataFrame, scale_height_m: float = 8434.5) -> DataFrame:
+    """Raw rows without header lines, with their city's elevation_m, whether validation keeps them (``fixed``)
+    and whether it would with pressure bounds lowered to the city's elevation (``adjusted``).
+
+    Air pressure falls with height by a factor e for each ``scale_height_m``. Cities without a known
+    elevation keep the usual bounds.
+    """
+    rows = raw.where(~is_header()).join(catalog.select("city", "elevation_m"), "city", "left")
+    lower = F.exp(-F.coalesce("elevation_m", F.lit(0.0)) / scale_height_m)
+    pressure = F.coalesce(decimal_number("pressure").between(VALID_RANGES["pressure"][0] * lower, VALID_RANGES["pressure"][1] * lower), F.lit(False))
+    others = is_valid({c: b for c, b in VALID_RANGES.items() if c != "pressure"})
+    return rows.withColumns({"fixed": is_valid(), "adjusted": others & pressure})
+
+
+def elevation_adjusted_report(judged: DataFrame, band_m: int = 500) -> DataFrame:
+    """Per elevation band of ``elevation_validity``: rows, rows kept by either rule, and rows that only one keeps."""
+    band = (F.floor(F.col("elevation_m") / band_m) * band_m).cast("int").alias("elevation_band")
+    counts = {"fixed_kept_rows": F.col("fixed"), "adjusted_kept_rows": F.col("adjusted"),
+              "regained_rows": F.col("adjusted") & ~F.col("fixed"), "lost_rows": F.col("fixed") & ~F.col("adjusted")}
+    return judged.groupBy(band).agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(c).alias(n) for n, c in counts.items()])

@@ -29,6 +29,11 @@ def _spells(daily_value: DataFrame, hot: Column, peak: Column, peak_name: str, m
     return spells.where(F.col("days") >= min_days).select("city", "start_date", "end_date", "days", peak_name)
 
 
+def heat_runs(clean: DataFrame, threshold: float = HEAT_THRESHOLD) -> DataFrame:
+    """Every maximal run of consecutive hot dates of a city, single days included."""
+    return heat_wave_spells(clean, threshold, min_days=1)
+
+
 def heat_wave_spells(clean: DataFrame, threshold: float = HEAT_THRESHOLD, min_days: int = 3) -> DataFrame:
     """Maximal runs of at least ``min_days`` consecutive dates whose highest temp_max exceeds the threshold."""
     daily = clean.where(F.col("date").isNotNull()).groupBy("city", "date").agg(F.max("temp_max").alias("v"))

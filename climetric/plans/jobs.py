@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from climetric.operators import (
     approx,
     daily,
+    extremes,
+    geography,
+    history,
     ingest,
     models,
     quality,
@@ -25,7 +28,7 @@ from climetric.operators import (
     views,
 )
 from climetric.operators.rollup import measure_rollup
-from climetric.plans import analyses, bundle, pipeline, publish
+from climetric.plans import analyses, bundle, catch_up, pipeline, publish
 from climetric.session import job_dir
 from climetric.sources import tables
 
@@ -111,6 +114,20 @@ def refetch_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return daily.refetch_revisions(collected, clean(spark, folder))
 
 
+def catch_up_collection_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Work through all fetch dates in order, extending one raw table; one row per city added."""
+    return catch_up.catch_up_collection_runs(spark, f"{folder}/raw_observations.parquet", payloads(spark, folder), catalog(spark, folder),
+                                             f"{job_dir(spark, 'catch_up')}/raw_table")
+
+
+def reconcile_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """One record per city day from stored rows and API responses, written and read back."""
+    out, landed = job_dir(spark, "reconcile_observations"), payloads(spark, folder)
+    collected = ingest.collect_daily_observations(landed, catalog(spark, folder))
+    history.reconcile_observations(clean(spark, folder), collected, landed).write.parquet(f"{out}/daily")
+    return spark.read.parquet(f"{out}/daily")
+
+
 # ---- validation ----------------------------------------------------------------------------------
 
 def clean_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,6 +166,13 @@ def rejections_by_elevation_band(spark: SparkSession, folder: str) -> DataFrame:
     return quality.rejections_by_elevation_band(raw(spark, folder), catalog(spark, folder))
 
 
+def elevation_adjusted_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the rows kept when pressure is judged by each city's elevation, and compare both rules per elevation band."""
+    judged = quality.elevation_validity(raw(spark, folder), catalog(spark, folder))
+    quality.typed_observations(judged.where("adjusted")).write.parquet(f"{job_dir(spark, 'elevation_adjusted')}/clean")
+    return quality.elevation_adjusted_report(judged)
+
+
 def publish_clean_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the clean rows by year as a new version and count the rows read back per year."""
     location = f"{job_dir(spark, 'publish_clean_dataset')}/published"
@@ -327,6 +351,16 @@ def missing_days_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return daily.missing_days_by_year(clean(spark, folder))
 
 
+def station_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps of more than one day between a city's clean days."""
+    return daily.station_gap_report(clean(spark, folder))
+
+
+def observation_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each city day with the time it was current."""
+    return history.observation_history(clean(spark, folder))
+
+
 def late_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Load span per city and rows loaded over thirty days after its first load."""
     return daily.late_loaded_rows(clean(spark, folder))
@@ -347,6 +381,21 @@ def heat_wave_spells(spark: SparkSession, folder: str) -> DataFrame:
     return spells.heat_wave_spells(clean(spark, folder))
 
 
+def regional_heat_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Extreme heat days of cities within 100 km joined into events."""
+    return geography.regional_heat_events(spark, clean(spark, folder), catalog(spark, folder), job_dir(spark, "regional_heat_events"))
+
+
+def neighbour_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city day's temperature anomaly beside that of its five nearest cities."""
+    return geography.neighbour_consistency_check(clean(spark, folder), catalog(spark, folder))
+
+
+def rainfall_return_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rainfall to expect once in 10, 50 and 100 years, per city."""
+    return extremes.rainfall_return_levels(clean(spark, folder))
+
+
 def cold_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of three or more consecutive extreme cold days per city."""
     return spells.cold_spells(clean(spark, folder))
