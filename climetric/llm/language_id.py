@@ -18,12 +18,13 @@ from pyspark.sql import types as T
 
 UNDETERMINED = "und"
 BLOCK = 1 << 16  # bytes compressed at once; a dictionary helps only near the start
+LETTER = regex.compile(r"\p{L}")
 NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
 
 
 def plain(text: str) -> str:
-    """Lower-case letters, with one space for whatever stands between them."""
-    return NOT_LETTERS.sub(" ", text.lower())
+    """Lower-case letters, with one space for whatever stands between them; empty if there is no letter."""
+    return NOT_LETTERS.sub(" ", text.lower()) if LETTER.search(text) else ""
 
 
 def learn_languages(labelled: DataFrame, dictionary_bytes: int = 110_000,
@@ -32,21 +33,23 @@ def learn_languages(labelled: DataFrame, dictionary_bytes: int = 110_000,
 
     Args:
         labelled: ``text, lang``; rows in which either is null are left out.
-        dictionary_bytes: size of a dictionary. Whole texts are drawn by a hash until about three
-            times as much is at hand, so the labelled sample is bounded whatever the table's size.
+        dictionary_bytes: size of a dictionary. Different texts are drawn by a hash until about three
+            times as much is at hand, so the labelled sample is bounded whatever the table's size, and
+            copies of a text neither crowd it nor keep their language out.
         total_bytes: bound of all dictionaries together; many languages get smaller ones.
     """
-    rows = labelled.select("text", "lang").dropna()
-    sizes = rows.groupBy("lang").agg(F.count("text").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
+    rows = labelled.select("text", "lang", F.xxhash64("text").alias("hash")).dropna()
+    sizes = (rows.groupBy("lang", "hash").agg(F.max(F.octet_length("text")).alias("bytes"))
+             .groupBy("lang").agg(F.count("hash").alias("n"), F.sum("bytes").alias("bytes")))
     sizes = sorted(sizes.collect(), key=lambda r: (-r["n"], r["lang"]))  # a row for each language
     if not sizes:
         return {}
     want = min(dictionary_bytes, total_bytes // len(sizes))
     share = F.create_map(*[F.lit(x) for r in sizes for x in (
         r["lang"], min(1.0, max(3 * want / max(r["bytes"], 1), 20 / r["n"])))])
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    draw = F.pmod("hash", F.lit(1 << 30)) / (1 << 30)
     sample = (rows.where(draw < F.element_at(share, F.col("lang")))
-              .select("lang", draw.alias("draw"), F.substring("text", 1, want).alias("text")))
+              .groupBy("lang", "hash", draw.alias("draw")).agg(F.max(F.substring("text", 1, want)).alias("text")))
     texts: dict[str, list[str]] = {r["lang"]: [] for r in sizes}
     for r in sorted(sample.collect(), key=lambda r: (r["draw"], r["text"])):
         texts[r["lang"]].append(plain(r["text"]))
