@@ -29,7 +29,7 @@ from climetric.operators import (
 )
 from climetric.operators.rollup import measure_rollup
 from climetric.plans import analyses, bundle, catch_up, pipeline, publish
-from climetric.session import job_dir
+from climetric.session import job_dir, shared_dir
 from climetric.sources import tables
 
 log = logging.getLogger(__name__)
@@ -175,7 +175,7 @@ def elevation_adjusted_validation(spark: SparkSession, folder: str) -> DataFrame
 
 def publish_clean_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the clean rows by year as a new version and count the rows read back per year."""
-    location = f"{job_dir(spark, 'publish_clean_dataset')}/published"
+    location = f"{shared_dir(spark)}/published_observations"  # lasting, so that each run replaces the one before
     _, per_year = publish.publish_clean_dataset(spark, clean(spark, folder), location)
     return per_year
 

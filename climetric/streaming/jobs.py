@@ -18,6 +18,7 @@ from climetric.operators.daily import LATEST_TIE_ORDER, latest_daily_observation
 from climetric.operators.ingest import collect_daily_observations
 from climetric.operators.quality import clean_observations, quarantine_invalid_rows
 from climetric.schemas import OBSERVATION_COLUMNS, PAYLOAD_SCHEMA, RAW_SCHEMA
+from climetric.sources.parts import NONE, read_parts, write_parts
 
 
 def _source(spark: SparkSession, landing: str, schema, files_per_batch: int | None) -> DataFrame:
@@ -95,6 +96,7 @@ _LATEST_SCHEMA = ", ".join(
         ["STRING", "DATE", "INT", "INT", "DOUBLE", "DOUBLE", "DOUBLE", "DOUBLE", "DOUBLE", "DOUBLE", "STRING",
          "DOUBLE", "STRING", "DOUBLE", "DOUBLE"])]
     + ["loaded_at TIMESTAMP", "batch_id BIGINT"])
+_TARGET_SCHEMA = _LATEST_SCHEMA.removesuffix(", batch_id BIGINT")
 
 
 def start_latest_daily_stream(spark: SparkSession, landing: str, changes: str, checkpoint: str,
@@ -140,29 +142,28 @@ def merge_latest(stored: DataFrame, arriving: DataFrame) -> DataFrame:
 def start_latest_daily_merge_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
                                     files_per_batch: int | None = None, available_now: bool = True
                                     ) -> StreamingQuery:
-    """Merge each batch's clean rows into the versioned latest-row table at ``target``.
+    """Merge each batch's clean rows into the latest-row table at ``target``, which is kept in monthly parts.
 
-    Every batch reads the current version, merges (``merge_latest``) and commits a new version, so
-    readers never see a half-merged table, and replaying a batch after a restart yields the same table.
+    A batch reads and rewrites only the months that its rows fall in (see ``sources.parts``) and commits
+    them together, so readers never see a half-merged table, and replaying a batch after a restart
+    yields the same table.
     """
-    from climetric.sources.versions import latest_version_path, write_version
-
     clean = clean_observations(_source(spark, landing, RAW_SCHEMA, files_per_batch))
-    schema = ", ".join(_LATEST_SCHEMA.split(", ")[:-1])
+    month = F.date_format("date", "yyyy-MM")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        current = latest_version_path(spark, target)
-        stored = spark.read.schema(schema).parquet(current) if current else spark.createDataFrame([], schema)
-        write_version(spark, merge_latest(stored, latest_daily_observations(batch)), target)
+        arriving = latest_daily_observations(batch).persist()
+        try:
+            months = [r[0] for r in arriving.select(F.coalesce(month, F.lit(NONE))).distinct().collect()]
+            if months:
+                write_parts(spark, merge_latest(read_parts(spark, target, _TARGET_SCHEMA, months), arriving), target, month)
+        finally:
+            arriving.unpersist()
 
     writer = clean.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
 
 
 def read_latest_target(spark: SparkSession, target: str) -> DataFrame:
-    """The current version of the merged latest-row table."""
-    from climetric.sources.versions import latest_version_path
-
-    path = latest_version_path(spark, target)
-    schema = ", ".join(_LATEST_SCHEMA.split(", ")[:-1])
-    return spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)
+    """The current rows of the merged latest-row table."""
+    return read_parts(spark, target, _TARGET_SCHEMA)

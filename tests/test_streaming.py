@@ -108,3 +108,19 @@ def test_merge_is_idempotent(spark):
     once = streams.merge_latest(clean.limit(0), daily.latest_daily_observations(clean))
     twice = streams.merge_latest(once, daily.latest_daily_observations(clean))
     assert_same(once.collect(), twice.collect())
+
+
+def test_a_batch_rewrites_only_its_months(spark):
+    from climetric.session import job_dir
+    from climetric.sources.parts import part_paths
+    from climetric.streaming import jobs as streams
+    from tests.helpers import raw_rows
+
+    base, seen = job_dir(spark, "months"), []
+    for rows in ([{"date": "2020-01-05"}, {"date": "2020-02-05"}, {"date": None}], [{"date": "2020-02-05", "temp_avg": "11.0"}, {"date": "2020-02-06"}]):
+        raw_rows(spark, rows).write.mode("append").parquet(f"{base}/landing")
+        streams.start_latest_daily_merge_stream(spark, f"{base}/landing", f"{base}/target", f"{base}/checkpoint").awaitTermination()
+        seen.append(part_paths(spark, f"{base}/target"))
+    assert {m for m in seen[1] if seen[1][m] != seen[0].get(m)} == {"2020-02"} and len(seen[1]) == 3
+    got = {str(r["date"]): r["temp_avg"] for r in streams.read_latest_target(spark, f"{base}/target").collect()}
+    assert got == {"2020-01-05": 10.0, "2020-02-05": 11.0, "2020-02-06": 10.0, "None": 10.0}
