@@ -2,8 +2,7 @@
 
 Common words stand all over running text but hardly in menus or boilerplate. Each is an anchor, and
 with the content words after it forms a signature. Texts are alike as far as their sets of
-signatures overlap. Sets of very different size can't be alike, so a search compares only sets of
-neighbouring length classes, and of those only sets that share one of their first signatures.
+signatures overlap.
 """
 
 from __future__ import annotations
