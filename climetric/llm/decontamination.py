@@ -1,9 +1,9 @@
 """Benchmark decontamination by latent semantic retrieval.
 
-A distributed randomised SVD of the corpus's TF-IDF passages gives a small latent space. Wherever
-enough of a benchmark item's key words stand together, the passage of the item's length whose latent
-vector is closest to the item's is a candidate; a longest common subsequence with the item and a check
-of its answer then tell copies and close paraphrases from mere likeness.
+A distributed randomised SVD of the corpus's TF-IDF passages gives a small latent space. Windows over
+every text, as wide as each benchmark item, are compared with the items by the cosine of their latent
+vectors. For the close ones, a longest common subsequence with the item and a check of its answer tell
+copies and close paraphrases from mere likeness.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ TERMS = 8192  # columns of the TF-IDF matrix; words share them by hash
 RANK = 64
 COMMON = 16  # strongest directions, of function words and languages, which all passages share
 PASSAGE = 24  # words
+CELL = 4  # words; windows start and end between cells
 BLOCK = 1 << 16  # words taken at once
 SLICE = 512  # rows of the sketch summed together
 
@@ -146,104 +147,142 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
 
 
 class _Items:
-    """Benchmark items ready for the search.
+    """Benchmark items ready for the search: by width of the windows they are looked for in, with their latent vectors.
 
-    ``needed`` of an item's key words must stand near each other wherever enough of the item does, so
-    the places with that many are all that need a closer look.
+    Each item also has up to 64 marks for its rarest words. Where enough of the item stands, ``needed`` of
+    them must show, which rules out most windows that are merely alike before any closer look.
     """
 
     def __init__(self, rows: list, weights: np.ndarray, vectors: np.ndarray, min_common: float, min_answer: float):
-        hasher = RollingHash()
+        hasher, dims = RollingHash(), vectors.shape[1]
         self.ids = [r["item_id"] for r in rows]
         self.terms = [_terms(hasher, r["text"]) for r in rows]
-        self.answers, self.latent, needed, keys = [], [], [], []
-        for row, terms in zip(rows, self.terms):
+        self.latent, self.answers = np.zeros((len(rows), dims), np.float32), []
+        self.marks, self.needed = np.zeros((len(rows), TERMS + 1), np.uint64), np.zeros(len(rows), np.int64)
+        widths: dict[tuple[int, int], list[int]] = {}
+        for k, (row, terms) in enumerate(zip(rows, self.terms)):
             answer, rarest = np.unique(_terms(hasher, row["answer"])), np.unique(terms)
-            own = len(answer) > 0
-            if not own:  # the item's rarest words stand for it
-                answer = rarest[np.argsort(-weights[rarest], kind="stable")][:-(-len(rarest) // 3)]
-            self.answers.append(answer)
-            if own or not min_answer:  # an answer can be a frequent word; so many of the item's words can be missing
-                missing = int(len(terms) * (1 - min_common) + 1e-9)
-                key = np.unique(terms[np.argsort(-weights[terms], kind="stable")][:missing + -(-len(terms) // 5)])
-                needed.append(max(1, int(np.isin(terms, key).sum()) - missing))
-            else:
-                key = answer
-                needed.append(max(1, int(np.ceil(min_answer * len(answer) - 1e-9))))
-            keys.append(key)
+            rarest = rarest[np.argsort(-weights[rarest], kind="stable")]
+            self.answers.append(answer if len(answer) else rarest[:-(-len(rarest) // 3)])  # the rarest words stand for a missing answer
+            missing = int(len(terms) * (1 - min_common) + 1e-9)
+            marked = rarest[:min(64, missing + -(-len(terms) // 5))]
+            self.marks[k, marked] = np.uint64(1) << np.arange(len(marked), dtype=np.uint64)
+            self.needed[k] = len(marked) - missing  # none for long items, whose vectors say enough
             latent = vectors[terms].sum(axis=0)
-            self.latent.append(latent / max(np.linalg.norm(latent), 1e-9))
-        self.needed, self.length = np.array(needed, np.int64), np.array([len(t) for t in self.terms], np.int64)
-        owner, key = np.repeat(np.arange(len(keys)), [len(k) for k in keys]), np.concatenate([np.zeros(0, np.uint16), *keys])
-        self.by_key = owner[np.argsort(key, kind="stable")]  # items of each key word, one word after the other
-        self.count = np.bincount(key, minlength=TERMS)
-        self.start = np.cumsum(self.count) - self.count
-
-    def places(self, terms: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Item, and first and last of its needed key words, wherever these stand within three times its length."""
-        at = np.flatnonzero(self.count[terms])
-        times = self.count[terms[at]]
-        each = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        item = self.by_key[np.repeat(self.start[terms[at]], times) + each]
-        order = np.argsort(item, kind="stable")
-        item, at = item[order], np.repeat(at, times)[order]
-        last = np.arange(len(item)) + self.needed[item] - 1
-        first = np.flatnonzero(last < len(item))
-        last = last[first]
-        near = (item[first] == item[last]) & (at[last] - at[first] < 3 * self.length[item[first]])
-        return zip(item[first[near]].tolist(), at[first[near]].tolist(), at[last[near]].tolist())
+            self.latent[k] = latent / max(np.linalg.norm(latent), 1e-9)
+            step = max(1, len(terms) // (4 * CELL))
+            widths.setdefault((step, -(-(len(terms) + step * CELL - 1) // (step * CELL)) * step), []).append(k)
+        # cells from one window to the next and in each; some window holds the whole item wherever it starts
+        self.widths = {width: np.array(owners) for width, owners in widths.items()}
+
+    def windows(self, terms: np.ndarray, vectors: np.ndarray, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Items, and first words of the windows whose latent vectors are close to theirs; ``terms`` fills whole cells."""
+        reach = max((width for _, width in self.widths), default=0)
+        for begin in range(0, len(terms), BLOCK):
+            part = terms[begin:begin + BLOCK + reach * CELL]
+            cells = vectors[part].reshape(-1, CELL, vectors.shape[1]).sum(axis=1)
+            sums = np.concatenate([np.zeros_like(cells[:1]), cells.cumsum(axis=0)])
+            for (step, width), owners in self.widths.items():
+                first = np.arange(-(begin // CELL) % step, min(BLOCK, len(part)) // CELL, step)
+                latent = sums[np.minimum(first + width, len(cells))] - sums[first]
+                latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+                for k in range(0, len(owners), 256):
+                    group = owners[k:k + 256]
+                    at, item = np.divmod(np.flatnonzero(latent @ self.latent[group].T >= min_cosine), len(group))
+                    yield group[item], begin + first[at] * CELL
+
+    def with_marks(self, terms: np.ndarray, item: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Which of these windows have the item's rare words within its length around them."""
+        enough = np.zeros(len(item), bool)
+        for k in np.unique(item):
+            own, n = np.flatnonzero(item == k), len(self.terms[k])
+            if self.needed[k] <= 0:
+                enough[own] = True
+                continue
+            for some in np.array_split(own, -(-len(own) * n // BLOCK)):
+                near = np.clip(at[some, None] + np.arange(-n, 2 * n + n // 4 + CELL), 0, len(terms) - 1)
+                shown = np.bitwise_or.reduce(self.marks[k][terms[near]], axis=1)
+                enough[some] = np.bitwise_count(shown) >= self.needed[k]
+        return enough
 
 
 FOUND = "doc_id long, item_id long, first_word long, cosine double, common_share double"
 
 
-def _search(items: _Items, vectors: np.ndarray, min_cosine: float, min_common: float, min_answer: float):
-    reach = 3 * int(items.length.max(initial=0))
+def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+    """Whole documents of about ``BLOCK`` words together: ids, borders, and terms with each document filled up to whole cells."""
+    ids, held, n = [], [], 0
 
-    def matches(terms: np.ndarray) -> dict[int, tuple[int, float, float]]:
-        best: dict[int, tuple[int, float, float]] = {}
-        seen = set()
-        for begin in range(0, len(terms), BLOCK):
-            for item, low, high in items.places(terms[begin:begin + BLOCK + reach]):
-                words, answer, n = items.terms[item], items.answers[item], len(items.terms[item])
-                # of all passages of the item's length around its key words, the closest one
-                start, stop = max(0, begin + high - 2 * n + 1), begin + low + n + 1
-                sums = np.concatenate([np.zeros((1, vectors.shape[1])), vectors[terms[start:stop + n]].cumsum(axis=0, dtype=np.float64)])
-                first = np.arange(min(stop - start, len(sums) - 1))
-                latent = sums[np.minimum(first + n, len(sums) - 1)] - sums[first]
-                cosine = latent @ items.latent[item] / np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
-                k = int(cosine.argmax())
-                first, closeness = start + k, float(cosine[k])
-                if (item, first) in seen or closeness < min_cosine or item in best and closeness <= best[item][1]:
-                    continue
-                seen.add((item, first))
-                near = terms[max(0, first - n):first + 2 * n]
-                if np.isin(answer, near).mean() < min_answer:
-                    continue
-                share = common_subsequence(words, near) / n
-                if share >= min_common:
-                    best[item] = (first, closeness, share)
-        return best
+    def pack() -> tuple[list, np.ndarray, np.ndarray]:
+        ends = np.cumsum([-(-len(t) // CELL) * CELL for t in held])
+        terms = np.full(ends[-1], TERMS, np.uint16)
+        for end, t in zip(ends, held):
+            start = end - -(-len(t) // CELL) * CELL
+            terms[start:start + len(t)] = t
+        return ids, np.concatenate([[0], ends]), terms
+
+    for batch in batches:
+        for doc, raw in zip(batch.column("doc_id").to_pylist(), batch.column("terms")):
+            terms = np.frombuffer(raw.as_py(), np.uint16)
+            if len(terms):
+                ids.append(doc)
+                held.append(terms)
+                n += len(terms)
+            if n >= BLOCK:
+                yield pack()
+                ids, held, n = [], [], 0
+    if n:
+        yield pack()
+
+
+def _search(items: _Items, vectors: np.ndarray, min_cosine: float, min_common: float, min_answer: float):
+    vectors = np.concatenate([vectors, np.zeros_like(vectors[:1])])  # what fills up a document has no direction
+
+    def closest(terms: np.ndarray, item: int, at: int) -> tuple[int, float]:
+        """First word and cosine of the passage of the item's own length that is closest to it around a window."""
+        n, start = len(items.terms[item]), max(0, at - CELL)
+        sums = vectors[terms[start:at + 2 * n + n // 4 + 2 * CELL]].cumsum(axis=0, dtype=np.float64)
+        sums = np.concatenate([np.zeros_like(sums[:1]), sums])
+        first = np.arange(min(at - start + n // 4 + 2 * CELL, len(sums) - 1))
+        latent = sums[np.minimum(first + n, len(sums) - 1)] - sums[first]
+        cosine = latent @ items.latent[item] / np.maximum(np.linalg.norm(latent, axis=1), 1e-9)
+        return start + int(cosine.argmax()), float(cosine.max())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(doc, items.ids[item], *found)
-                    for doc, raw in zip(batch.column("doc_id").to_pylist(), batch.column("terms"))
-                    if len(raw.as_py()) for item, found in matches(np.frombuffer(raw.as_py(), np.uint16)).items()]
-            if rows:
+        for ids, borders, terms in _documents(batches):
+            best: dict[tuple[int, int], tuple[int, float, float]] = {}
+            seen = set()
+            for item, at in items.windows(terms, vectors, min_cosine):
+                close = items.with_marks(terms, item, at)
+                item, at = item[close], at[close]
+                owner = np.searchsorted(borders, at, "right") - 1
+                for k, doc, place in zip(item.tolist(), owner.tolist(), at.tolist()):
+                    own, words = terms[borders[doc]:borders[doc + 1]], items.terms[k]
+                    first, closeness = closest(own, k, place - int(borders[doc]))
+                    if (doc, k, first) in seen or (doc, k) in best and closeness <= best[doc, k][1]:
+                        continue
+                    seen.add((doc, k, first))
+                    near = own[max(0, first - len(words)):first + 2 * len(words)]
+                    if np.isin(items.answers[k], near).mean() < min_answer:
+                        continue
+                    share = common_subsequence(words, near) / len(words)
+                    if share >= min_common:
+                        best[doc, k] = (first, closeness, share)
+            if best:
+                rows = [(ids[doc], items.ids[k], *found) for (doc, k), found in best.items()]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], [f.split()[0] for f in FOUND.split(", ")])
     return search
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.3, min_common: float = 0.6,
-                            min_answer: float = 0.5, items_at_once: int = 5000) -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.45, min_common: float = 0.6,
+                            min_answer: float = 0.5, items_at_once: int = 1000) -> DataFrame:
     """Documents that hold a benchmark item or a close paraphrase of it.
 
     Args:
         docs: ``doc_id, text``; other columns are ignored. A null or blank text holds nothing.
         benchmark: ``item_id, text`` and, if there is one, ``answer``. Items without a word are left
             out; repeated ids are searched each on its own. Large sets are searched in blocks.
-        min_cosine: closeness in the latent space from which a passage is a candidate.
+        min_cosine: closeness in the latent space from which a window is a candidate.
         min_common: share of the item's words that must stand near it in the same order.
         min_answer: share of the answer's words, or else of the item's rarest third, that must too.
 
