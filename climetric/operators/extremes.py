@@ -25,3 +25,29 @@ def rainfall_return_levels(clean: DataFrame, periods: tuple[int, ...] = (10, 50,
     fit = fit.withColumn("location", F.col("b0") - EULER_GAMMA * F.col("scale"))
     return fit.select("city", "years", "location", "scale",
                       *[(F.col("location") - F.col("scale") * math.log(-math.log(1 - 1 / t))).alias(f"level_{t}") for t in periods])
+
+
+def local_extreme_days(days: DataFrame, around: int = 2) -> DataFrame:
+    """Per city and year: days and nights beyond the 90th or below the 10th percentile for the city and time of year.
+
+    ``days`` has one row per city and date. A date is compared with all dates of its city, of any year,
+    within ``around`` days of its month and day. A percentile is the smallest value that enough of
+    them don't exceed; values equal to it don't count, nor do nulls.
+    """
+    season = lambda date: F.date_format(date, "MM-dd")
+    near = days.select("city", "temp_max", "temp_min", F.explode(F.transform(
+        F.lit(list(range(-around, around + 1))), lambda k: season(F.date_add("date", k)))).alias("_season"))
+
+    def percentile(column: str, tenth: int):
+        """From the sorted values of a few days of each year, a list as short as the record is long."""
+        values = F.sort_array(F.collect_list(column))
+        return F.get(values, F.floor((F.count(column) * tenth + 9) / 10).cast("int") - 1).alias(f"_{column}_{tenth}")
+
+    limits = near.groupBy("city", "_season").agg(*[percentile(c, tenth) for c in ("temp_max", "temp_min") for tenth in (1, 9)])
+    return (days.withColumn("_season", season("date")).join(limits, ["city", "_season"])
+            .groupBy("city", F.year("date").alias("year"))
+            .agg(F.count("date").alias("days"),
+                 F.count_if(F.col("temp_max") > F.col("_temp_max_9")).alias("warm_days"),
+                 F.count_if(F.col("temp_max") < F.col("_temp_max_1")).alias("cold_days"),
+                 F.count_if(F.col("temp_min") > F.col("_temp_min_9")).alias("warm_nights"),
+                 F.count_if(F.col("temp_min") < F.col("_temp_min_1")).alias("cold_nights")))

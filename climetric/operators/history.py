@@ -46,3 +46,10 @@ def reconcile_observations(clean: DataFrame, collected: DataFrame, payloads: Dat
     best = F.max(F.struct("loaded_at", "source", *MEASURE_VERSION_COLUMNS)).alias("_best")  # "raw" sorts above "api"
     return every.groupBy("city", "date").agg(best).select(
         "city", "date", *[f"_best.{c}" for c in MEASURE_VERSION_COLUMNS], "_best.loaded_at", "_best.source")
+
+
+def current_measures(clean: DataFrame) -> DataFrame:
+    """The last version of every city day: what ``observation_history`` shows as still current."""
+    last = F.max(F.struct("loaded_at", *MEASURE_VERSION_COLUMNS)).alias("_now")
+    return (clean.where(F.col("date").isNotNull()).groupBy("city", "date").agg(last)
+            .select("city", "date", *[f"_now.{c}" for c in MEASURE_VERSION_COLUMNS]))

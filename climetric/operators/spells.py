@@ -34,6 +34,16 @@ def heat_runs(clean: DataFrame, threshold: float = HEAT_THRESHOLD) -> DataFrame:
     return heat_wave_spells(clean, threshold, min_days=1)
 
 
+def merge_runs(runs: DataFrame) -> DataFrame:
+    """Runs ``city, start_date, end_date, peak_temp`` that overlap or follow each other day by day, joined."""
+    earlier = Window.partitionBy("city").orderBy("start_date", "end_date").rowsBetween(Window.unboundedPreceding, -1)
+    starts = F.coalesce(F.col("start_date") > F.date_add(F.max("end_date").over(earlier), 1), F.lit(True))
+    number = F.count_if("_starts").over(Window.partitionBy("city").orderBy("start_date", "end_date").rowsBetween(Window.unboundedPreceding, 0))
+    return (runs.withColumn("_starts", starts).withColumn("_run", number).groupBy("city", "_run")
+            .agg(F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"), F.max("peak_temp").alias("peak_temp"))
+            .drop("_run"))
+
+
 def heat_wave_spells(clean: DataFrame, threshold: float = HEAT_THRESHOLD, min_days: int = 3) -> DataFrame:
     """Maximal runs of at least ``min_days`` consecutive dates whose highest temp_max exceeds the threshold."""
     daily = clean.where(F.col("date").isNotNull()).groupBy("city", "date").agg(F.max("temp_max").alias("v"))

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from climetric.operators import (
     approx,
+    change_points,
     daily,
+    drought,
     extremes,
     geography,
     history,
@@ -396,6 +398,21 @@ def rainfall_return_levels(spark: SparkSession, folder: str) -> DataFrame:
     return extremes.rainfall_return_levels(clean(spark, folder))
 
 
+def local_extreme_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days and nights unusually warm or cold for the city and time of year, per city and year."""
+    return extremes.local_extreme_days(history.current_measures(clean(spark, folder)))
+
+
+def drought_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """Standardized three-month precipitation per city and month, and the months of droughts."""
+    return drought.drought_monitor(history.current_measures(clean(spark, folder)))
+
+
+def climate_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of steady temperature level per city."""
+    return change_points.climate_change_points(daily_temperature_anomaly(spark, folder))
+
+
 def cold_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of three or more consecutive extreme cold days per city."""
     return spells.cold_spells(clean(spark, folder))

@@ -17,6 +17,7 @@ from climetric.functions.numbers import from_tenths, tenths
 from climetric.operators.daily import LATEST_TIE_ORDER, latest_daily_observations
 from climetric.operators.ingest import collect_daily_observations
 from climetric.operators.quality import clean_observations, quarantine_invalid_rows
+from climetric.operators.spells import heat_runs, merge_runs
 from climetric.schemas import OBSERVATION_COLUMNS, PAYLOAD_SCHEMA, RAW_SCHEMA
 from climetric.sources.parts import NONE, read_parts, write_parts
 
@@ -167,3 +168,40 @@ def start_latest_daily_merge_stream(spark: SparkSession, landing: str, target: s
 def read_latest_target(spark: SparkSession, target: str) -> DataFrame:
     """The current rows of the merged latest-row table."""
     return read_parts(spark, target, _TARGET_SCHEMA)
+
+
+# ---- heat wave spells ------------------------------------------------------------------------------------
+
+_RUNS_SCHEMA = "city STRING, start_date DATE, end_date DATE, peak_temp DOUBLE"
+_RUN_PARTS = 64
+
+
+def start_heat_spell_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
+                            files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Keep every run of hot days at ``target``, single days included, so that late days can start, lengthen or join spells.
+
+    The table's parts hold cities by hash. A batch joins its hot days with the stored runs of the parts it
+    touches and replaces these together. Joining the same days again changes nothing, so a batch
+    replayed after a restart does no harm.
+    """
+    clean = clean_observations(_source(spark, landing, RAW_SCHEMA, files_per_batch))
+    part = F.pmod(F.xxhash64("city"), F.lit(_RUN_PARTS)).cast("string")
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        arriving = heat_runs(batch).select("city", "start_date", "end_date", "peak_temp").persist()
+        try:
+            touched = [r[0] for r in arriving.select(part).distinct().collect()]
+            if touched:
+                write_parts(spark, merge_runs(read_parts(spark, target, _RUNS_SCHEMA, touched).unionByName(arriving)), target, part)
+        finally:
+            arriving.unpersist()
+
+    writer = clean.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now).start()
+
+
+def read_heat_spells(spark: SparkSession, target: str, min_days: int = 3) -> DataFrame:
+    """Current spells: the stored runs of at least ``min_days`` days."""
+    days = F.datediff("end_date", "start_date") + 1
+    return (read_parts(spark, target, _RUNS_SCHEMA).withColumn("days", days).where(F.col("days") >= min_days)
+            .select("city", "start_date", "end_date", "days", "peak_temp"))
