@@ -14,9 +14,11 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from climetric.session import stored
+
 
 def _season_terms(date: Column) -> list[Column]:
     angle = F.dayofyear(date) * (2.0 * math.pi / 365.25)
@@ -121,35 +123,33 @@ FORECAST_FEATURES = ["_t1", "_t2", "_t3", "_normal", "_sin", "_cos"]
 
 
 def _lagged(daily: DataFrame) -> DataFrame:
-    """Each city day with its mean temperature and those of the three days before (self-joins)."""
-    base = daily.where(F.col("date").isNotNull()).select("city", "date", "temp_avg")
-    out = base
-    for lag in (1, 2, 3):
-        prev = base.select("city", F.date_add("date", lag).alias("date"), F.col("temp_avg").alias(f"_t{lag}"))
-        out = out.join(prev, ["city", "date"], "left")
-    return out.where(F.col("_t1").isNotNull()).withColumn("_t2", F.coalesce("_t2", "_t1")) \
+    """Each city day with its mean temperature and those of the three days before, found in one pass over the city's days."""
+    day = Window.partitionBy("city").orderBy("_day")
+    out = daily.where(F.col("date").isNotNull()).select("city", "date", "temp_avg", F.unix_date("date").alias("_day"))
+    out = out.withColumns({f"_t{lag}": F.max("temp_avg").over(day.rangeBetween(-lag, -lag)) for lag in (1, 2, 3)})
+    return out.where(F.col("_t1").isNotNull()).drop("_day").withColumn("_t2", F.coalesce("_t2", "_t1")) \
         .withColumn("_t3", F.coalesce("_t3", "_t2"))
 
 
-def _normals(train: DataFrame) -> DataFrame:
-    return train.groupBy("city", F.month("date").alias("_m")).agg(F.avg("temp_avg").alias("_normal"))
+def _with_normals(lagged: DataFrame, normals: dict[str, Column]) -> DataFrame:
+    """The city's mean temperature of the calendar month over the days that each condition of ``normals`` admits."""
+    month = Window.partitionBy("city", F.month("date"))
+    return lagged.withColumns({name: F.avg(F.when(admits, F.col("temp_avg"))).over(month) for name, admits in normals.items()})
 
 
-def _forecast_frame(lagged: DataFrame, normals: DataFrame) -> DataFrame:
-    framed = lagged.withColumn("_m", F.month("date")).join(normals, ["city", "_m"], "left")
-    return framed.withColumn("_normal", F.coalesce("_normal", "_t1")).select(
+def _forecast_frame(lagged: DataFrame, normal: str) -> DataFrame:
+    return lagged.withColumn("_normal", F.coalesce(normal, "_t1")).select(
         "*", *[c.alias(n) for c, n in zip(_season_terms(F.col("date")), ["_sin", "_cos"])])
 
 
-def _fit_forecast(train: DataFrame):
-    normals = _normals(train)
-    data = _forecast_frame(train, normals)
+def _fit_forecast(train: DataFrame, normal: str):
+    data = _forecast_frame(train, normal)
     assembler = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features", handleInvalid="keep")
     model = LinearRegression(featuresCol="features", labelCol="temp_avg", regParam=1e-6) \
         .fit(assembler.transform(data))
 
     def predict(df: DataFrame) -> DataFrame:
-        return model.transform(assembler.transform(_forecast_frame(df, normals))) \
+        return model.transform(assembler.transform(_forecast_frame(df, normal))) \
             .withColumnRenamed("prediction", "predicted_temp")
     return predict
 
@@ -161,21 +161,21 @@ def next_day_temperature_forecast(daily: DataFrame, train_until: str = "2024-12-
     Inputs are values dated the day before or earlier. The linear model is used only if it
     beats yesterday's value on the last training year when trained on the years before.
     """
-    lagged = _lagged(daily).checkpoint()
-    cutoff = F.lit(train_until).cast("date")
+    cutoff, last_year = F.lit(train_until).cast("date"), int(train_until[:4])
+    normals = {"_normal_before": (F.col("date") <= cutoff) & (F.year("date") < last_year), "_normal_all": F.col("date") <= cutoff}
+    lagged = stored(_with_normals(_lagged(daily), normals), "forecast_rows")
     train = lagged.where(F.col("date") <= cutoff)
     target = lagged.where(F.year("date") == predict_year)
-    last_year = int(train_until[:4])
     fit_part = train.where(F.year("date") < last_year)
     check_part = train.where(F.year("date") == last_year)
     use_model = not train.isEmpty()
     if use_model and not fit_part.isEmpty() and not check_part.isEmpty():
-        predicted = _fit_forecast(fit_part)(check_part)
+        predicted = _fit_forecast(fit_part, "_normal_before")(check_part)
         mae = predicted.agg(F.avg(F.abs(F.col("predicted_temp") - F.col("temp_avg"))),
                             F.avg(F.abs(F.col("_t1") - F.col("temp_avg")))).first()
         use_model = mae[0] is not None and mae[0] <= mae[1]
     if use_model:
-        scored = _fit_forecast(train)(target)
+        scored = _fit_forecast(train, "_normal_all")(target)
     else:
         scored = target.withColumn("predicted_temp", F.col("_t1"))
     return scored.select("city", "date", F.col("predicted_temp").cast("double"),
