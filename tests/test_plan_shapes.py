@@ -22,6 +22,12 @@ def _printed(df, mode: str) -> str:
     return out.getvalue()
 
 
+@pytest.mark.parametrize("job", [quality.clean_observations, quality.quarantine_invalid_rows])
+def test_generated_methods_are_short_enough_to_be_compiled(spark, job):
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", _printed(job(raw_rows(spark, [{}])), "codegen"))]
+    assert sizes and max(sizes) <= 8000  # Java interprets longer methods
+
+
 def _days(spark, cities=("A", "B"), days=40):
     """Made-up days with a temperature of their own each."""
     rows = [{"city": c, "date": f"2024-0{1 + i // 20}-{1 + i % 20:02d}", "temp_avg": f"{i + 5 * k}.0"} for k, c in enumerate(cities) for i in range(days)]
