@@ -97,6 +97,7 @@ _LATEST_SCHEMA = ", ".join(
         ["STRING", "DATE", "INT", "INT", "DOUBLE", "DOUBLE", "DOUBLE", "DOUBLE", "DOUBLE", "DOUBLE", "STRING",
          "DOUBLE", "STRING", "DOUBLE", "DOUBLE"])]
     + ["loaded_at TIMESTAMP", "batch_id BIGINT"])
+_CITY_GROUPS = 4
 _TARGET_SCHEMA = _LATEST_SCHEMA.removesuffix(", batch_id BIGINT")
 
 
@@ -129,13 +130,17 @@ def read_latest_daily(spark: SparkSession, changes: str) -> DataFrame:
 
 def merge_latest(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """One row per city and day: an arriving row replaces the stored one when its loaded_at is greater
-    or equal; otherwise the stored row stays. Both inputs hold observation columns and loaded_at."""
+    or equal; otherwise the stored row stays. Both inputs hold observation columns and loaded_at.
+
+    Rows are dealt by month and a few groups of cities, so that a table kept in monthly parts gets few files.
+    """
     rest = LATEST_TIE_ORDER
     cols = OBSERVATION_COLUMNS + ["loaded_at"]
     both = stored.select(*cols, F.lit(0).alias("_arriving")).unionByName(
         arriving.select(*cols, F.lit(1).alias("_arriving")))
     best = F.max(F.struct("loaded_at", "_arriving", *rest)).alias("_b")
-    return both.groupBy("city", "date").agg(best).select(
+    dealt = both.withColumns({"_month": F.trunc("date", "month"), "_group": F.pmod(F.hash("city"), F.lit(_CITY_GROUPS))})
+    return dealt.repartition("_month", "_group").groupBy("_month", "_group", "city", "date").agg(best).select(
         "city", "date", *[F.col(f"_b.{c}").alias(c) for c in rest], F.col("_b.loaded_at").alias("loaded_at")
     ).select(*cols)
 
@@ -153,13 +158,9 @@ def start_latest_daily_merge_stream(spark: SparkSession, landing: str, target: s
     month = F.date_format("date", "yyyy-MM")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        arriving = latest_daily_observations(batch).persist()
-        try:
-            months = [r[0] for r in arriving.select(F.coalesce(month, F.lit(NONE))).distinct().collect()]
-            if months:
-                write_parts(spark, merge_latest(read_parts(spark, target, _TARGET_SCHEMA, months), arriving), target, month)
-        finally:
-            arriving.unpersist()
+        months = [r[0] for r in batch.select(F.coalesce(month, F.lit(NONE))).distinct().collect()]
+        if months:
+            write_parts(spark, merge_latest(read_parts(spark, target, _TARGET_SCHEMA, months), batch), target, month)
 
     writer = clean.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now).start()
