@@ -53,14 +53,14 @@ def _rain_frame(clean: DataFrame) -> DataFrame:
 def _city_priors(train: DataFrame) -> tuple[DataFrame, Column, Column]:
     """Per-city rain rate and mean pressure of the training rows, with overall fallbacks."""
     per_city = train.groupBy("city").agg(F.avg("label").alias("_city_rate"),
-                                         F.avg("pressure").alias("_city_pressure"))
+                                         F.avg("pressure").alias("_city_pressure")).checkpoint()
     overall = train.agg(F.avg("label").alias("r"), F.avg("pressure").alias("p")).first()
     return per_city, F.lit(overall["r"] or 0.0), F.lit(overall["p"] or 1000.0)
 
 
 def _with_priors(df: DataFrame, priors: tuple[DataFrame, Column, Column]) -> DataFrame:
     per_city, rate, pressure = priors
-    return df.join(per_city, "city", "left").withColumn(
+    return df.join(F.broadcast(per_city), "city", "left").withColumn(
         "_city_rate", F.coalesce("_city_rate", rate)).withColumn(
         "_city_pressure", F.coalesce("_city_pressure", pressure))
 
@@ -92,7 +92,7 @@ def rain_day_classifier(clean: DataFrame, train_from: int = 2020, train_until: i
     training year when trained on the years before it.
     """
     rows = _rain_frame(clean)
-    train = rows.where(F.year("date").between(train_from, train_until)).checkpoint()
+    train = stored(rows.where(F.year("date").between(train_from, train_until)).drop("loaded_at"), "rain_rows")
     target = rows.where(F.year("date") == predict_year)
 
     fit_part = train.where(F.year("date") < train_until)

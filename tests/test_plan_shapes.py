@@ -40,3 +40,9 @@ def test_lags_need_no_join(spark):
     got = {(r["city"], str(r["date"])): (r["_t1"], r["_t2"], r["_t3"]) for r in lagged.collect()}
     assert got["A", "2024-01-02"] == (0.0, 0.0, 0.0) and got["B", "2024-01-05"] == (8.0, 7.0, 6.0)
     assert ("A", "2024-02-01") not in got  # the day before is missing
+
+
+def test_city_values_join_without_a_shuffle_of_the_rows(spark):
+    rows = models._rain_frame(_days(spark))
+    plan = _printed(models._with_priors(rows, models._city_priors(rows)), "simple")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
