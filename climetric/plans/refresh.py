@@ -23,7 +23,7 @@ SCHEMA = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CLEAN_SCHEMA
 
 def publish_years(spark: SparkSession, clean: DataFrame, location: str) -> list[str]:
     """Make ``clean`` the published rows of its years; returns those years."""
-    return write_parts(spark, clean, location, F.col("year"))
+    return write_parts(spark, clean.hint("rebalance", "year"), location, F.col("year"))
 
 
 def read_years(spark: SparkSession, location: str, years: list[str] | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ def refresh_published_results(spark: SparkSession, clean: DataFrame, arrived: Co
     Without arrived rows nothing is written and nothing changes.
     """
     before = monthly_rollup(read_years(spark, location)).checkpoint()
-    touched = clean.where(arrived).select("year").distinct()
-    publish_years(spark, clean.join(touched.withColumnRenamed("year", "_year"), F.col("year").eqNullSafe(F.col("_year")), "left_semi"), location)
+    touched = F.broadcast(clean.where(arrived).select(F.col("year").alias("_year")).distinct())  # joining by shuffle would put a year's rows in one task
+    publish_years(spark, clean.join(touched, F.col("year").eqNullSafe(F.col("_year")), "left_semi"), location)
     after = monthly_rollup(read_years(spark, location)).checkpoint()
     return changed_results(result_values(before), result_values(after))

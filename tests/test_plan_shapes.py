@@ -46,3 +46,12 @@ def test_city_values_join_without_a_shuffle_of_the_rows(spark):
     rows = models._rain_frame(_days(spark))
     plan = _printed(models._with_priors(rows, models._city_priors(rows)), "simple")
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_refresh_does_not_gather_a_year_in_one_task(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(refresh, "publish_years", lambda s, clean, location: written.append(clean) or [])
+    clean = _days(spark)
+    refresh.write_parts(spark, clean, location := f"{job_dir(spark, 'refresh-test')}/published", F.col("year"))
+    refresh.refresh_published_results(spark, clean, F.col("city") == "B", location)
+    assert "BroadcastHashJoin" in (plan := _printed(written[0].hint("merge"), "simple")) and "SortMergeJoin" not in plan
