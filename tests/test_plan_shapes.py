@@ -48,6 +48,11 @@ def test_city_values_join_without_a_shuffle_of_the_rows(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_latest_rows_are_dealt_before_they_are_sorted(spark):
+    plan = _printed(daily.latest_daily_observations(_days(spark)), "simple")
+    assert plan.count("Exchange") == 1 and plan.rindex("Sort [") < plan.index("Exchange")
+
+
 def test_refresh_does_not_gather_a_year_in_one_task(spark, monkeypatch):
     written = []
     monkeypatch.setattr(refresh, "publish_years", lambda s, clean, location: written.append(clean) or [])
