@@ -16,6 +16,7 @@ from climetric.operators.components import connected_components
 from climetric.operators.daily import daily_temperature_anomaly
 from climetric.operators.spells import heat_runs
 from climetric.schemas import HEAT_THRESHOLD
+from climetric.session import stored
 
 EARTH_KM = 6371.0
 
@@ -84,12 +85,21 @@ def neighbour_consistency_check(clean: DataFrame, catalog: DataFrame, count: int
     passed the range checks. Days on which no neighbour has rows are left out.
     """
     known = clean.where(F.col("date").isNotNull()).join(catalog.select("city"), "city", "left_semi")
-    anomaly = daily_temperature_anomaly(known).select("city", "date", "anomaly").checkpoint()
-    places = catalog.select("city", "lat", "lon").join(anomaly.select("city").distinct(), "city", "left_semi")
-    theirs = (nearest_cities(places, count).join(anomaly.select(F.col("city").alias("neighbour"), "date", F.col("anomaly").alias("_a")), "neighbour")
-              .groupBy("city", "date").agg(F.count("_a").cast("int").alias("neighbours"), F.avg("_a").alias("neighbour_anomaly")))
-    return anomaly.join(theirs, ["city", "date"]).select("city", "date", "anomaly", "neighbours", "neighbour_anomaly",
-                                                         (F.col("anomaly") - F.col("neighbour_anomaly")).alias("difference"))
+    # a city's month is one row with its days as arrays, which are sent to the cities nearby
+    value = F.collect_list(F.struct(F.day("date").cast("tinyint").alias("day"), "anomaly"))
+    months = stored(daily_temperature_anomaly(known).groupBy("city", F.trunc("date", "month").alias("month")).agg(value.alias("_days"))
+                    .select("city", "month", F.col("_days.day").alias("day"), F.col("_days.anomaly").alias("anomaly")), "anomaly_months")
+    places = catalog.select("city", "lat", "lon").join(months.select("city").distinct(), "city", "left_semi")
+    theirs = (nearest_cities(places, count).hint("merge").join(months.withColumnRenamed("city", "neighbour"), "neighbour")
+              .select("city", "month", "day", "anomaly", F.lit(False).alias("own")))
+    days = (months.withColumn("own", F.lit(True)).unionByName(theirs).repartition("city", "month")
+            .select("city", "month", "own", F.explode(F.arrays_zip("day", "anomaly")).alias("_at")))
+    own, other = F.when(F.col("own"), F.col("_at.anomaly")), F.when(~F.col("own"), F.col("_at.anomaly"))
+    return (days.groupBy("city", "month", F.col("_at.day").alias("day"))
+            .agg(F.max(own).alias("anomaly"), F.count(other).cast("int").alias("neighbours"), F.avg(other).alias("neighbour_anomaly"))
+            .where("anomaly IS NOT NULL AND neighbours > 0")
+            .select("city", F.date_add("month", F.col("day") - 1).alias("date"), "anomaly", "neighbours", "neighbour_anomaly",
+                    (F.col("anomaly") - F.col("neighbour_anomaly")).alias("difference")))
 
 
 def regional_heat_events(spark: SparkSession, clean: DataFrame, catalog: DataFrame, folder: str, km: float = 100.0,

@@ -53,6 +53,18 @@ def test_latest_rows_are_dealt_before_they_are_sorted(spark):
     assert plan.count("Exchange") == 1 and plan.rindex("Sort [") < plan.index("Exchange")
 
 
+def test_neighbours_of_a_day_are_averaged(spark):
+    catalog = spark.createDataFrame([("A", 30.0, 110.0), ("B", 30.1, 110.0), ("C", 30.2, 110.0)], "city STRING, lat DOUBLE, lon DOUBLE")
+    clean = _days(spark, ("A", "B", "C")).where("NOT (city = 'C' AND date = '2024-02-03')")
+    anomaly = {(r["city"], r["date"]): r["anomaly"] for r in daily.daily_temperature_anomaly(clean).collect()}
+    got = geography.neighbour_consistency_check(clean, catalog).collect()
+    assert len(got) == len(anomaly) == 119
+    for r in got:
+        others = [anomaly[c, r["date"]] for c in "ABC" if c != r["city"] and (c, r["date"]) in anomaly]
+        assert r["neighbours"] == len(others) and abs(r["neighbour_anomaly"] - sum(others) / len(others)) < 1e-9
+        assert r["anomaly"] == anomaly[r["city"], r["date"]]
+
+
 def test_refresh_does_not_gather_a_year_in_one_task(spark, monkeypatch):
     written = []
     monkeypatch.setattr(refresh, "publish_years", lambda s, clean, location: written.append(clean) or [])
