@@ -115,10 +115,11 @@ def regional_heat_events(spark: SparkSession, clean: DataFrame, catalog: DataFra
     run = F.struct("start_date", "city")
     pairs = cities_within(catalog.select("city", "lat", "lon").join(runs.select("city").distinct(), "city", "left_semi"), km).where("city < other")
     theirs = runs.select(F.col("city").alias("other"), F.col("start_date").alias("_start"), F.col("end_date").alias("_end"))
-    links = (runs.join(pairs, "city").join(theirs, "other").where("start_date <= _end AND _start <= end_date")
+    # stored runs take little room as files and much in memory: never sent whole to every executor
+    links = (runs.hint("merge").join(pairs, "city").join(theirs.hint("merge"), "other").where("start_date <= _end AND _start <= end_date")
              .select(run.alias("a"), F.struct(F.col("_start").alias("start_date"), F.col("other").alias("city")).alias("b")))
     events = connected_components(links, f"{folder}/links")
-    return (runs.withColumn("node", run).join(events, "node", "left").groupBy(F.coalesce("component", "node").alias("_event"))
+    return (runs.withColumn("node", run).join(events.hint("merge"), "node", "left").groupBy(F.coalesce("component", "node").alias("_event"))
             .agg(F.min(F.struct("start_date", "city")).alias("_first"), F.max("end_date").alias("end_date"),
                  F.count_distinct("city").alias("cities"), F.sum("days").alias("city_days"), F.max("peak_temp").alias("peak_temp"))
             .select(F.col("_first.city").alias("first_city"), F.col("_first.start_date").alias("start_date"),
