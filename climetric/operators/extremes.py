@@ -34,20 +34,24 @@ def local_extreme_days(days: DataFrame, around: int = 2) -> DataFrame:
     within ``around`` days of its month and day. A percentile is the smallest value that enough of
     them don't exceed; values equal to it don't count, nor do nulls.
     """
-    season = lambda date: F.date_format(date, "MM-dd")
-    near = days.select("city", "temp_max", "temp_min", F.explode(F.transform(
-        F.lit(list(range(-around, around + 1))), lambda k: season(F.date_add("date", k)))).alias("_season"))
+    season = lambda date: F.month(date) * 100 + F.day(date)
+    near = F.explode(F.transform(F.lit(list(range(-around, around + 1))), lambda k: F.struct(
+        season(F.date_add("date", k)).alias("season"), (k == 0).alias("own")))).alias("_near")
+    # dealt by city once, a row for each day; all that follows stays within a city
+    spread = days.select("city", F.col("date"), "temp_max", "temp_min").repartition("city").select(
+        "city", F.year("date").alias("year"), "temp_max", "temp_min", near)
 
     def percentile(column: str, tenth: int):
         """From the sorted values of a few days of each year, a list as short as the record is long."""
         values = F.sort_array(F.collect_list(column))
         return F.get(values, F.floor((F.count(column) * tenth + 9) / 10).cast("int") - 1).alias(f"_{column}_{tenth}")
 
-    limits = near.groupBy("city", "_season").agg(*[percentile(c, tenth) for c in ("temp_max", "temp_min") for tenth in (1, 9)])
-    return (days.withColumn("_season", season("date")).join(limits, ["city", "_season"])
-            .groupBy("city", F.year("date").alias("year"))
-            .agg(F.count("date").alias("days"),
-                 F.count_if(F.col("temp_max") > F.col("_temp_max_9")).alias("warm_days"),
-                 F.count_if(F.col("temp_max") < F.col("_temp_max_1")).alias("cold_days"),
-                 F.count_if(F.col("temp_min") > F.col("_temp_min_9")).alias("warm_nights"),
-                 F.count_if(F.col("temp_min") < F.col("_temp_min_1")).alias("cold_nights")))
+    own = F.collect_list(F.when(F.col("_near.own"), F.struct("year", "temp_max", "temp_min"))).alias("_own")
+    judged = (spread.groupBy("city", "_near.season").agg(own, *[percentile(c, tenth) for c in ("temp_max", "temp_min") for tenth in (1, 9)])
+              .select("city", F.explode("_own").alias("_day"), "_temp_max_1", "_temp_max_9", "_temp_min_1", "_temp_min_9"))
+    return judged.groupBy("city", F.col("_day.year").alias("year")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count_if(F.col("_day.temp_max") > F.col("_temp_max_9")).alias("warm_days"),
+        F.count_if(F.col("_day.temp_max") < F.col("_temp_max_1")).alias("cold_days"),
+        F.count_if(F.col("_day.temp_min") > F.col("_temp_min_9")).alias("warm_nights"),
+        F.count_if(F.col("_day.temp_min") < F.col("_temp_min_1")).alias("cold_nights"))

@@ -48,8 +48,12 @@ def reconcile_observations(clean: DataFrame, collected: DataFrame, payloads: Dat
         "city", "date", *[f"_best.{c}" for c in MEASURE_VERSION_COLUMNS], "_best.loaded_at", "_best.source")
 
 
-def current_measures(clean: DataFrame) -> DataFrame:
-    """The last version of every city day: what ``observation_history`` shows as still current."""
-    last = F.max(F.struct("loaded_at", *MEASURE_VERSION_COLUMNS)).alias("_now")
+def current_measures(clean: DataFrame, columns: int = len(MEASURE_VERSION_COLUMNS)) -> DataFrame:
+    """The last version of every city day: what ``observation_history`` shows as still current.
+
+    Of the measurements only the first ``columns`` are carried and returned; their values are the same.
+    """
+    kept = MEASURE_VERSION_COLUMNS[:columns]
+    last = F.max(F.struct("loaded_at", *kept)).alias("_now")
     return (clean.where(F.col("date").isNotNull()).groupBy("city", "date").agg(last)
-            .select("city", "date", *[f"_now.{c}" for c in MEASURE_VERSION_COLUMNS]))
+            .select("city", "date", *[f"_now.{c}" for c in kept]))

@@ -53,6 +53,17 @@ def test_latest_rows_are_dealt_before_they_are_sorted(spark):
     assert plan.count("Exchange") == 1 and plan.rindex("Sort [") < plan.index("Exchange")
 
 
+def test_locally_unusual_days_shuffle_each_day_not_its_neighbours(spark):
+    plan = _printed(extremes.local_extreme_days(history.current_measures(_days(spark), columns=3)), "simple")
+    assert plan.count("Exchange") == 2 and "Join" not in plan and plan.index("Generate explode(transform") < plan.index("Exchange")
+
+
+def test_fewer_measures_keep_their_values(spark):
+    days = _days(spark).unionByName(_days(spark).withColumn("temp_max", F.col("temp_max") + 1))  # ties on loaded_at
+    whole = history.current_measures(days).select("city", "date", "temp_avg", "temp_max", "temp_min")
+    assert sorted(whole.collect()) == sorted(history.current_measures(days, columns=3).collect())
+
+
 def test_neighbours_of_a_day_are_averaged(spark):
     catalog = spark.createDataFrame([("A", 30.0, 110.0), ("B", 30.1, 110.0), ("C", 30.2, 110.0)], "city STRING, lat DOUBLE, lon DOUBLE")
     clean = _days(spark, ("A", "B", "C")).where("NOT (city = 'C' AND date = '2024-02-03')")
