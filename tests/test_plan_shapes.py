@@ -28,6 +28,10 @@ def test_generated_methods_are_short_enough_to_be_compiled(spark, job):
     assert sizes and max(sizes) <= 8000  # Java interprets longer methods
 
 
+def test_rows_are_validated_without_regular_expressions(spark):
+    assert "RLIKE" not in _printed(raw_rows(spark, [{}]).where(quality.is_valid()), "simple")
+
+
 def _days(spark, cities=("A", "B"), days=40):
     """Made-up days with a temperature of their own each."""
     rows = [{"city": c, "date": f"2024-0{1 + i // 20}-{1 + i % 20:02d}", "temp_avg": f"{i + 5 * k}.0"} for k, c in enumerate(cities) for i in range(days)]

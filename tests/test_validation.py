@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from climetric.functions.numbers import decimal_in_range, decimal_number
 from climetric.operators import quality
 from tests.helpers import raw_rows
 
@@ -43,6 +45,17 @@ def test_reasons(spark):
                               "precipitation:out_of_range", "temp_avg:out_of_range"])
 
 
+def test_number_text(spark):
+    """Made-up texts, many deliberately invalid: only plain and exponent notation with white space around is a number."""
+    good = {"1": 1.0, "-1.5": -1.5, "+.5": 0.5, "7.": 7.0, "1e2": 100.0, "1E-2": 0.01, " \t12.5\r\n": 12.5, "\x0b3\x0c": 3.0}
+    bad = ["", " ", "-", "--", ".", "e5", "1e", "1-2", "1 2", "1,2", "1d", "1F", "0x1p3", "0x10", "nan", "NaN", "inf", "Infinity", "1e999",
+           "-1e999", "\x001", "1\x1f", "1\u0085", "\u00a01", "\uff11", "\u0661", "abc", None]
+    rows = spark.createDataFrame([(t,) for t in [*good, *bad]], "t STRING")
+    got = {r["t"]: (r["v"], r["ok"]) for r in rows.select(
+        "t", decimal_number("t").alias("v"), F.coalesce(decimal_in_range("t", None, None), F.lit(False)).alias("ok")).collect()}
+    assert got == {t: (v, True) for t, v in good.items()} | {t: (None, False) for t in bad}
+
+
 def test_report_adds_up(spark):
     raw = raw_rows(spark, [{}, {}, {"temp_avg": "x"}])
     r = quality.cleaning_report(raw).first()
