@@ -185,7 +185,8 @@ def start_heat_spell_stream(spark: SparkSession, landing: str, target: str, chec
     touches and replaces these together. Joining the same days again changes nothing, so a batch
     replayed after a restart does no harm.
     """
-    clean = clean_observations(_source(spark, landing, RAW_SCHEMA, files_per_batch))
+    # a batch's columns are all computed, so only those that spells need are passed on
+    clean = clean_observations(_source(spark, landing, RAW_SCHEMA, files_per_batch)).select("city", "date", "temp_max")
     part = F.pmod(F.xxhash64("city"), F.lit(_RUN_PARTS)).cast("string")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:

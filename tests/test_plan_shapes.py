@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from climetric.operators import daily, extremes, geography, history, models, quality
 from climetric.plans import refresh
 from climetric.session import job_dir
+from climetric.streaming import jobs as streams
 from tests.helpers import raw_rows
 
 
@@ -32,6 +33,13 @@ def test_rows_are_validated_without_regular_expressions(spark):
     assert "RLIKE" not in _printed(raw_rows(spark, [{}]).where(quality.is_valid()), "simple")
 
 
+def test_spell_stream_types_only_the_columns_it_needs(spark):
+    base = job_dir(spark, "spell-columns")
+    raw_rows(spark, [{"temp_max": "36.0", "lat": "unknown"}]).write.parquet(f"{base}/landing")  # deliberately no number
+    streams.start_heat_spell_stream(spark, f"{base}/landing", f"{base}/target", f"{base}/checkpoint").awaitTermination()
+    assert [r["days"] for r in streams.read_heat_spells(spark, f"{base}/target", min_days=1).collect()] == [1]
+
+
 def _days(spark, cities=("A", "B"), days=40):
     """Made-up days with a temperature of their own each."""
     rows = [{"city": c, "date": f"2024-0{1 + i // 20}-{1 + i % 20:02d}", "temp_avg": f"{i + 5 * k}.0"} for k, c in enumerate(cities) for i in range(days)]
