@@ -4,9 +4,10 @@ Only the longest windows are counted: each word with the three after it, padded
 text ends. A phrase is the beginning of as many windows as it has occurrences, so one ROLLUP over
 the window's columns sums the counts of all shorter phrases, without a pass for each length.
 
-A phrase is as frequent as its rarest pair of words at most. So a first pass counts words and pairs
-in a table of hashed counters, and the second cuts windows where a pair is too rare to matter. Hash
-collisions only leave windows longer than needed; all counts are exact.
+A phrase is as frequent as its rarest part at most. So a first pass counts words and pairs in a table
+of hashed counters, a second the phrases of three and four words made of frequent pairs, and the third
+cuts windows where they become too rare to matter. Hash collisions only leave windows longer than
+needed; all counts are exact.
 """
 
 from __future__ import annotations
@@ -70,23 +71,50 @@ class _Words:
         piece = np.searchsorted(np.flatnonzero(kinds == END), self.starts)
         hasher.load(self.bytes)
         words = hasher.stretches(self.starts, self.ends) + np.uint64(int.from_bytes(hashlib.sha1(lang.encode()).digest()[:8]))
-        self.joined = piece[1:] == piece[:-1]  # with the word after it
-        self.word = (mix(words) >> np.uint64(64 - bits)).astype(np.int64)
-        self.pair = (mix(words[:-1] * np.uint64(3) + words[1:]) >> np.uint64(64 - bits)).astype(np.int64)
+        self.joined = np.append(piece[1:] == piece[:-1], False)[:len(words)]  # with the word after it
+        self.hashes, self.bits = np.append(words, np.zeros(WORDS, np.uint64)), bits
+
+    def counters(self, size: int) -> np.ndarray:
+        """The counter of the phrase of ``size`` words from each word on."""
+        count = len(self.starts)
+        phrases = reduce(lambda done, k: done * np.uint64(3) + self.hashes[k:k + count], range(1, size), self.hashes[:count])
+        return (mix(phrases) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def reach(self, short: np.ndarray, long: np.ndarray | None = None) -> list[np.ndarray]:
+        """For 1 to 4 words, whether the phrase of so many from each word on may be frequent.
+
+        ``short`` tells which counters of words and pairs are, ``long`` those of longer phrases.
+        """
+        known = short[self.counters(1)]
+        follows = np.append(self.joined & short[self.counters(2)] & known & np.append(known[1:], False)[:len(known)], np.zeros(WORDS, bool))
+        found = [known]
+        for size in range(2, WORDS + 1):
+            on = found[-1] & follows[size - 2:][:len(known)]
+            found.append(on & long[self.counters(size)] if long is not None and size > 2 else on)
+        return found
 
     def text(self) -> pa.Array:
         offsets = np.concatenate([[0], np.cumsum(self.ends - self.starts)]).astype(np.int32)
         return pa.StringArray.from_buffers(len(self.starts), pa.py_buffer(offsets), pa.py_buffer(self.bytes[self.inside]))
 
 
-def _count_hashes(bits: int, least: int):
-    """Hashed counters of the words and pairs of a task, in compressed parts. They stop at ``least``."""
+def _unpack(frequent) -> np.ndarray:
+    return np.unpackbits(frequent.value).view(bool)
+
+
+def _count_hashes(bits: int, least: int, short=None):
+    """Hashed counters of a task in compressed parts: of its words and pairs, or with the frequent ones of
+    these (``short``) of the longer phrases made of them. They stop at ``least``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, counters = _hasher(), np.zeros(1 << bits, np.uint8)
+        hasher, counters, found = _hasher(), np.zeros(1 << bits, np.uint8), short and _unpack(short)
         for batch in batches:
             for lang, data in _chunks(batch):
                 words = _Words(hasher, lang, data, bits)
-                places, times = np.unique(np.concatenate([words.word, words.pair[words.joined]]), return_counts=True)
+                if short:
+                    counted = [words.counters(size)[on] for size, on in enumerate(words.reach(found), 1) if size > 2]
+                else:
+                    counted = [words.counters(1), words.counters(2)[words.joined]]
+                places, times = np.unique(np.concatenate(counted), return_counts=True)
                 counters[places] = np.minimum(counters[places] + times, least)
         if counters.any():
             pack = zstandard.ZstdCompressor(level=1)
@@ -109,36 +137,32 @@ def _add_up(least: int):
     return add
 
 
-def _frequent(texts: DataFrame, bits: int, least: int) -> np.ndarray:
-    """Which hashed counters reach ``least``, as packed bits: 2**(bits - 3) bytes for any corpus."""
+def _frequent(texts: DataFrame, bits: int, least: int, short=None):
+    """Broadcasts which hashed counters reach ``least``, as packed bits: 2**(bits - 3) bytes for any corpus."""
     schema, add = "part int, counters binary", _add_up(least)
-    counted = texts.mapInArrow(_count_hashes(bits, least), schema)
+    counted = texts.mapInArrow(_count_hashes(bits, least, short), schema)
     # in two steps, so that no task adds up the counters of all others
     some = counted.withColumn("some", F.spark_partition_id() % 64).repartition("part", "some").drop("some").mapInArrow(add, schema)
     found = np.zeros(1 << bits, bool).reshape(PARTS, -1)
     for row in some.repartition("part").mapInArrow(add, schema).toLocalIterator():
         found[row["part"]] = np.frombuffer(zstandard.decompress(row["counters"]), np.uint8) >= least
-    return np.packbits(found.ravel())
+    return texts.sparkSession.sparkContext.broadcast(np.packbits(found.ravel()))
 
 
-def _windows(frequent, bits: int):
+def _windows(short, long, bits: int):
     """Windows of each batch with their number; a word too rare for any phrase gives an empty window."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, found = _hasher(), np.unpackbits(frequent.value).view(bool)
+        hasher, found = _hasher(), (_unpack(short), _unpack(long))
         for batch in batches:
             for lang, data in _chunks(batch):
                 words = _Words(hasher, lang, data, bits)
                 if not len(words.starts):
                     continue
-                known = found[words.word]
-                follows = np.append(words.joined & found[words.pair] & known[:-1] & known[1:], False)
+                known, *longer = words.reach(*found)
                 names = words.text().filter(pa.array(known)).dictionary_encode()
                 code = np.zeros(len(known) + WORDS, np.int64)
                 code[:len(known)][known] = names.indices.to_numpy() + 1
-                columns, on = [code[:len(known)]], np.ones(len(known), bool)
-                for k in range(1, WORDS):
-                    on = on & np.append(follows[k - 1:], np.zeros(k - 1, bool))
-                    columns.append(np.where(on, code[k:k + len(known)], 0))
+                columns = [code[:len(known)], *[np.where(on, code[k:k + len(known)], 0) for k, on in enumerate(longer, 1)]]
                 if len(names.dictionary) < 1 << 16:  # equal windows of the chunk are one row
                     packed, times = np.unique(reduce(lambda a, b: a << np.uint64(16) | b, [c.astype(np.uint64) for c in columns]),
                                               return_counts=True)
@@ -160,8 +184,9 @@ def count_phrases(docs: DataFrame, least: int, bits: int = 25) -> DataFrame:
     ``bits`` sets the number of hashed counters: more of them save shuffled rows, none changes a count.
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(texts, bits, least))
-    windows = texts.mapInArrow(_windows(frequent, bits), f"lang string, {', '.join(f'{w} string' for w in WINDOW)}, times long")
+    short = _frequent(texts, bits, least)
+    long = _frequent(texts, bits, least, short)
+    windows = texts.mapInArrow(_windows(short, long, bits), f"lang string, {', '.join(f'{w} string' for w in WINDOW)}, times long")
     sums = windows.rollup("lang", *WINDOW).agg(F.sum("times").alias("times"), F.grouping_id().alias("without"))
     # grouping_id has a bit for each column summed over, the last column lowest
     size = reduce(lambda c, k: c.when(F.col("without") == (1 << (WORDS - k)) - 1, k), range(WORDS + 1), F.when(F.lit(False), 0))

@@ -55,3 +55,14 @@ def test_few_hashed_counters_change_nothing(spark):
 
     docs = spark.createDataFrame([("en", f"w{i % 7} w{i % 3} w{i % 5} v{i}") for i in range(300)], "lang string, text string")
     assert sorted(count_phrases(docs, 10, bits=8).collect()) == sorted(count_phrases(docs, 10).collect())
+
+
+def test_windows_end_where_longer_phrases_become_rare(spark):
+    from climetric.llm.collocations import _frequent, _windows
+
+    # every pair of these made-up words is frequent, hardly any three of them are
+    rng = random.Random(3)
+    texts = spark.createDataFrame([("en", " ".join(rng.choice("abcdefghijklmnop") for _ in range(10_000)) + ". x y z" * 40)], "lang string, text string")
+    short = _frequent(texts, 16, 30)
+    found = texts.mapInArrow(_windows(short, _frequent(texts, 16, 30, short), 16), "lang string, w1 string, w2 string, w3 string, w4 string, times long")
+    assert {(r["w1"], r["w2"], r["w3"]) for r in found.where("w3 != ''").collect()} == {("x", "y", "z")}
