@@ -95,3 +95,13 @@ def test_refresh_does_not_gather_a_year_in_one_task(spark, monkeypatch):
     refresh.write_parts(spark, clean, location := f"{job_dir(spark, 'refresh-test')}/published", F.col("year"))
     refresh.refresh_published_results(spark, clean, F.col("city") == "B", location)
     assert "BroadcastHashJoin" in (plan := _printed(written[0].hint("merge"), "simple")) and "SortMergeJoin" not in plan
+
+
+def test_responses_are_dealt_out_before_they_are_unfolded(spark):
+    from climetric.operators import ingest
+    from climetric.schemas import CATALOG_SCHEMA, PAYLOAD_SCHEMA
+
+    rows = ingest.incremental_rows(raw_rows(spark, [{}]), spark.createDataFrame([], PAYLOAD_SCHEMA), spark.createDataFrame([], CATALOG_SCHEMA),
+                                   F.current_timestamp())
+    plan = _printed(rows.hint("broadcast"), "simple")
+    assert 0 < plan.index("Generate inline") < plan.index("Exchange hashpartitioning(fetch_id")
