@@ -8,7 +8,8 @@ copies and close paraphrases from mere likeness.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,20 +25,35 @@ COMMON = 16  # strongest directions, of function words and languages, which all
 PASSAGE = 24  # words
 CELL = 4  # words; windows start and end between cells
 BLOCK = 1 << 16  # words taken at once
-SLICE = 512  # rows of the sketch summed together
+SLICES = 16  # parts of a sketch, each summed on its own
+PUNCTUATION = np.isin(np.arange(256), list(b".,;:!?"))  # bytes that do not belong to the word before them
 
 
-def _terms(hasher: RollingHash, text: str | None) -> np.ndarray:
-    """Column of each word, in lower case, split at white space and without punctuation at its end."""
-    words = (text or "").lower().split()
-    data = np.frombuffer(" ".join(words).encode(), np.uint8)
+def _terms(hasher: RollingHash, texts: list[str | None]) -> list[np.ndarray]:
+    """Column of each word of each text, in lower case, split at white space and without punctuation at its end."""
+    words = [(text or "").lower().split() for text in texts]
+    data = np.frombuffer(" ".join(chain.from_iterable(words)).encode(), np.uint8)
     if not len(data):
-        return np.zeros(0, np.uint16)
+        return [np.zeros(0, np.uint16) for _ in texts]
     hasher.load(data)
     spaces = np.flatnonzero(data == 32)
     starts, ends = np.concatenate([[0], spaces + 1]), np.concatenate([spaces, [len(data)]])
-    closed = np.isin(data[ends - 1], np.frombuffer(b".,;:!?", np.uint8)) & (ends - starts > 1)
-    return (hasher.stretches(starts, ends - closed) % np.uint64(TERMS)).astype(np.uint16)
+    closed = PUNCTUATION[data[ends - 1]] & (ends - starts > 1)
+    terms = (hasher.stretches(starts, ends - closed) % np.uint64(TERMS)).astype(np.uint16)
+    return np.split(terms, np.cumsum([len(w) for w in words])[:-1])
+
+
+def _together(texts: Iterable[str | None]) -> Iterator[list[str | None]]:
+    """The texts in groups of about ``BLOCK`` characters, as short ones cost less together."""
+    held, n = [], 0
+    for text in texts:
+        held.append(text)
+        n += len(text or "")
+        if n >= BLOCK:
+            yield held
+            held, n = [], 0
+    if held:
+        yield held
 
 
 def _read_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,38 +61,37 @@ def _read_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for k in range(0, batch.num_rows, 256):
             part = batch.slice(k, 256)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array([_terms(hasher, t.as_py()).tobytes() for t in part.column("text")], pa.binary())],
-                ["doc_id", "terms"])
+            terms = [t.tobytes() for texts in _together(t.as_py() for t in part.column("text")) for t in _terms(hasher, texts)]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(terms, pa.binary())], ["doc_id", "terms"])
 
 
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Terms of about ``BLOCK`` words, and the start of each passage in them; texts are not joined."""
-    held, starts, n = [], [], 0
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Passages of about ``BLOCK`` words, one a row; texts are not joined, and ``TERMS`` fills up their last passages."""
+    held, n, filling = [], 0, np.full(PASSAGE, TERMS, np.uint16)
     for batch in batches:
         for raw in batch.column("terms"):
             terms = np.frombuffer(raw.as_py(), np.uint16)
             for first in range(0, len(terms), BLOCK):
                 part = terms[first:first + BLOCK]
-                held.append(part)
-                starts.append(n + np.arange(0, len(part), PASSAGE))
+                held += [part, filling[:-len(part) % PASSAGE]]
                 n += len(part)
                 if n >= BLOCK:
-                    yield np.concatenate(held), np.concatenate(starts)
-                    held, starts, n = [], [], 0
+                    yield np.concatenate(held).reshape(-1, PASSAGE)
+                    held, n = [], 0
     if n:
-        yield np.concatenate(held), np.concatenate(starts)
+        yield np.concatenate(held).reshape(-1, PASSAGE)
 
 
 def inverse_frequencies(terms: DataFrame) -> np.ndarray:
     """Logarithm of all passages over those with the term, from every passage of the corpus."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(TERMS + 1, np.int64)
-        for words, starts in _passages(batches):
-            passage = np.searchsorted(starts, np.arange(len(words)), "right")
-            pairs = np.unique(passage * TERMS + words)
-            found[:TERMS] += np.bincount(pairs % TERMS, minlength=TERMS)
-            found[TERMS] += len(starts)
+        for passages in _passages(batches):
+            passages = np.sort(passages, axis=1)
+            new = np.ones(passages.shape, bool)
+            new[:, 1:] = passages[:, 1:] != passages[:, :-1]
+            found[:TERMS] += np.bincount(passages[new], minlength=TERMS + 1)[:TERMS]
+            found[TERMS] += len(passages)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(TERMS + 1)), pa.array(found)], ["term", "passages"])
 
     rows = terms.mapInArrow(count, "term long, passages long").groupBy("term").agg(F.sum("passages")).collect()
@@ -86,20 +101,26 @@ def inverse_frequencies(terms: DataFrame) -> np.ndarray:
     return np.log((found[TERMS] + 1) / (found[:TERMS] + 1)).astype(np.float32)
 
 
-def _gram(terms: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Product of the TF-IDF matrix, its transpose and ``basis``, summed over all passages."""
+def _latent(passages: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Sum of the vectors of each passage's terms; ``vectors`` ends with zeros for what fills up a passage."""
+    latent = np.zeros((len(passages), vectors.shape[1]), np.float32)
+    for k in range(0, len(passages), 256):  # few enough for the processor's cache
+        for words in passages[k:k + 256].T.astype(np.intp):
+            latent[k:k + 256] += vectors.take(words, axis=0)
+    return latent
+
+
+def _summed(terms: DataFrame, product: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
+    """Sum over all passages of the matrices that ``product`` makes of some of them."""
+    rows = shape[0] // SLICES
+
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, weighted = np.zeros(basis.T.shape), np.ascontiguousarray((basis * weights[:, None]).T)
-        for words, starts in _passages(batches):
-            words = words.astype(np.int64)
-            passage = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(words)))
-            for direction, out in zip(weighted, total):  # the terms of one direction fit the processor's cache
-                latent = np.add.reduceat(direction.take(words), starts)
-                out += np.bincount(words, latent.take(passage), TERMS)
-        total = (total.T * weights[:, None]).astype(np.float32)
+        total = np.zeros(shape)
+        for passages in _passages(batches):
+            total += product(passages)
+        total = total.astype(np.float32)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(0, TERMS, SLICE)), pa.array([total[k:k + SLICE].tobytes() for k in range(0, TERMS, SLICE)])],
-            ["slice", "part"])
+            [pa.array(np.arange(SLICES)), pa.array([total[k * rows:(k + 1) * rows].tobytes() for k in range(SLICES)])], ["slice", "part"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -110,12 +131,40 @@ def _gram(terms: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarra
         if sums:
             yield pa.RecordBatch.from_arrays([pa.array(list(sums)), pa.array([v.tobytes() for v in sums.values()])], ["slice", "part"])
 
-    schema, out = "slice long, part binary", np.zeros(basis.shape)
+    schema, out = "slice long, part binary", np.zeros(shape)
     for k, part in terms.mapInArrow(multiply, schema).repartition("slice").mapInArrow(add, schema).collect():
-        out[k:k + SLICE] += np.frombuffer(part, np.float64).reshape(-1, basis.shape[1])
+        out[k * rows:(k + 1) * rows] += np.frombuffer(part, np.float64).reshape(-1, shape[1])
     return out
 
 
+def _weighted(basis: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.concatenate([basis * weights[:, None], np.zeros_like(basis[:1])])
+
+
+def _gram(terms: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Product of the TF-IDF matrix's transpose, the matrix and ``basis``, summed over all passages."""
+    vectors = _weighted(basis, weights)
+
+    def product(passages: np.ndarray) -> np.ndarray:
+        words, out = passages.ravel().astype(np.intp), np.zeros((basis.shape[1], TERMS + 1))
+        for direction, row in zip(_latent(passages, vectors).T.astype(np.float64), out):
+            row += np.bincount(words, np.repeat(direction, PASSAGE), TERMS + 1)
+        return out[:, :TERMS].T
+
+    return _summed(terms, product, basis.shape) * weights[:, None]
+
+
+def _strengths(terms: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Products of the directions of ``basis`` with each other, as the passages have them."""
+    vectors = _weighted(basis, weights)
+
+    def product(passages: np.ndarray) -> np.ndarray:
+        latent = _latent(passages, vectors).astype(np.float64)
+        return latent.T @ latent
+
+    return _summed(terms, product, (basis.shape[1], basis.shape[1]))
+
+
 def latent_space(terms: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Weight of each term, and its vector in the space of the ``RANK`` strongest
     directions but for the ``COMMON`` first.
@@ -126,7 +175,7 @@ def latent_space(terms: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     weights = inverse_frequencies(terms)
     start = np.random.default_rng(7).standard_normal((TERMS, RANK)).astype(np.float32)
     basis = np.linalg.qr(_gram(terms, weights, start))[0].astype(np.float32)
-    strength, turn = np.linalg.eigh(basis.T.astype(np.float64) @ _gram(terms, weights, basis))
+    strength, turn = np.linalg.eigh(_strengths(terms, weights, basis))
     usable = strength > max(strength.max(), 1e-12) * 1e-6
     usable[max(1, RANK - COMMON):] = False
     vectors = basis @ (turn[:, usable] / np.sqrt(strength[usable]))
@@ -156,12 +205,13 @@ class _Items:
     def __init__(self, rows: list, weights: np.ndarray, vectors: np.ndarray, min_common: float, min_answer: float):
         hasher, dims = RollingHash(), vectors.shape[1]
         self.ids = [r["item_id"] for r in rows]
-        self.terms = [_terms(hasher, r["text"]) for r in rows]
+        self.terms = _terms(hasher, [r["text"] for r in rows])
         self.latent, self.answers = np.zeros((len(rows), dims), np.float32), []
         self.marks, self.needed = np.zeros((len(rows), TERMS + 1), np.uint64), np.zeros(len(rows), np.int64)
+        self.lengths = np.array([len(t) for t in self.terms], np.int64)
         widths: dict[tuple[int, int], list[int]] = {}
-        for k, (row, terms) in enumerate(zip(rows, self.terms)):
-            answer, rarest = np.unique(_terms(hasher, row["answer"])), np.unique(terms)
+        for k, (answer, terms) in enumerate(zip(_terms(hasher, [r["answer"] for r in rows]), self.terms)):
+            answer, rarest = np.unique(answer), np.unique(terms)
             rarest = rarest[np.argsort(-weights[rarest], kind="stable")]
             self.answers.append(answer if len(answer) else rarest[:-(-len(rarest) // 3)])  # the rarest words stand for a missing answer
             missing = int(len(terms) * (1 - min_common) + 1e-9)
@@ -180,29 +230,36 @@ class _Items:
         reach = max((width for _, width in self.widths), default=0)
         for begin in range(0, len(terms), BLOCK):
             part = terms[begin:begin + BLOCK + reach * CELL]
-            cells = vectors[part].reshape(-1, CELL, vectors.shape[1]).sum(axis=1)
+            cells = _latent(part.reshape(-1, CELL), vectors)
             sums = np.concatenate([np.zeros_like(cells[:1]), cells.cumsum(axis=0)])
+            sums = np.concatenate([sums, np.repeat(sums[-1:], reach, axis=0)])
             for (step, width), owners in self.widths.items():
                 first = np.arange(-(begin // CELL) % step, min(BLOCK, len(part)) // CELL, step)
-                latent = sums[np.minimum(first + width, len(cells))] - sums[first]
-                latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+                if not len(first):
+                    continue
+                latent = sums[first[0] + width:first[-1] + width + 1:step] - sums[first[0]:first[-1] + 1:step]
+                least = min_cosine * np.maximum(np.sqrt(np.einsum("ij,ij->i", latent, latent)), 1e-9)
                 for k in range(0, len(owners), 256):
                     group = owners[k:k + 256]
-                    at, item = np.divmod(np.flatnonzero(latent @ self.latent[group].T >= min_cosine), len(group))
+                    item, at = np.divmod(np.flatnonzero(self.latent[group] @ latent.T >= least), len(first))
                     yield group[item], begin + first[at] * CELL
 
     def with_marks(self, terms: np.ndarray, item: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Which of these windows have the item's rare words within its length around them."""
-        enough = np.zeros(len(item), bool)
-        for k in np.unique(item):
-            own, n = np.flatnonzero(item == k), len(self.terms[k])
-            if self.needed[k] <= 0:
-                enough[own] = True
-                continue
-            for some in np.array_split(own, -(-len(own) * n // BLOCK)):
-                near = np.clip(at[some, None] + np.arange(-n, 2 * n + n // 4 + CELL), 0, len(terms) - 1)
-                shown = np.bitwise_or.reduce(self.marks[k][terms[near]], axis=1)
-                enough[some] = np.bitwise_count(shown) >= self.needed[k]
+        """Which of these windows have the item's rare words within about its length around them."""
+        enough = self.needed[item] <= 0
+        unsure = np.flatnonzero(~enough)
+        if not len(unsure):
+            return enough
+        n = int(self.lengths[item].max())
+        width, begin, end = 3 * n + n // 4 + CELL, int(at.min()) - n, int(at.max()) + 2 * n + n // 4 + CELL
+        part, inside = np.full(end - begin, TERMS, np.intp), terms[max(begin, 0):end]
+        part[max(-begin, 0):][:len(inside)] = inside
+        around, marks = np.lib.stride_tricks.sliding_window_view(part, width), self.marks.ravel()
+        for some in np.array_split(unsure, -(-len(unsure) * width // BLOCK)):
+            places = around[at[some] - n - begin]
+            places += item[some, None] * self.marks.shape[1]
+            shown = np.bitwise_or.reduce(marks.take(places), axis=1)
+            enough[some] = np.bitwise_count(shown) >= self.needed[item[some]]
         return enough
 
 
